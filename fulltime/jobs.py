@@ -54,3 +54,310 @@ def head_to_head(spark: SparkSession, root: str) -> DataFrame:
 def referee_stats(spark: SparkSession, root: str) -> DataFrame:
     """Career statistics of referees with ten matches or more."""
     return marts.referee_stats(_staged(spark, root))
+
+
+# --- helpers shared by the reports -------------------------------------------------
+
+def _kept_rows(spark: SparkSession, root: str) -> DataFrame:
+    return staging.kept_landing_rows(read_landing(spark, root))
+
+
+def _tables(spark: SparkSession, root: str) -> DataFrame:
+    return marts.league_tables(_team_seasons(spark, root))
+
+
+def _league_codes(spark: SparkSession, root: str) -> DataFrame:
+    from fulltime.sources.tables import read_league_codes
+
+    return read_league_codes(spark, root)
+
+
+# --- reports over staged matches ---------------------------------------------------
+
+def home_advantage(spark: SparkSession, root: str) -> DataFrame:
+    """Home, draw and away shares and mean goals per league season."""
+    from fulltime.plans import match_reports
+
+    return match_reports.home_advantage(_staged(spark, root))
+
+
+def scoreline_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and shares of each final score per league."""
+    from fulltime.plans import match_reports
+
+    return match_reports.scoreline_frequencies(_staged(spark, root))
+
+
+def ht_ft_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Half-time to full-time result transitions per league."""
+    from fulltime.plans import match_reports
+
+    return match_reports.ht_ft_transitions(_staged(spark, root))
+
+
+def biggest_wins(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest winning margins of each league."""
+    from fulltime.plans import match_reports
+
+    return match_reports.biggest_wins(_staged(spark, root))
+
+
+def goals_over_2_5_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of matches with three or more goals and with both sides scoring."""
+    from fulltime.plans import match_reports
+
+    return match_reports.goals_over_2_5_rate(_staged(spark, root))
+
+
+def data_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of optional data per league season."""
+    from fulltime.plans import match_reports
+
+    return match_reports.data_completeness(_staged(spark, root))
+
+
+def league_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Matches, teams, dates, results and goals per league season."""
+    from fulltime.plans import match_reports
+
+    return match_reports.league_season_summary(_staged(spark, root))
+
+
+def referee_league_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per referee, league and season: matches, card rates and home-win share."""
+    from fulltime.plans import match_reports
+
+    return match_reports.referee_league_breakdown(_staged(spark, root))
+
+
+def referee_home_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Career referees' home wins against their league seasons' home-win rates."""
+    from fulltime.plans import match_reports
+
+    return match_reports.referee_home_bias(_staged(spark, root))
+
+
+def team_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Team names differing only in case or white space."""
+    from fulltime.plans import match_reports
+
+    return match_reports.team_name_variants(_staged(spark, root))
+
+
+def unparseable_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Kept matches with unreadable date text, per league season."""
+    from fulltime.plans import match_reports
+
+    return match_reports.unparseable_dates(_kept_rows(spark, root))
+
+
+def rolling_goal_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Goals per match per league over a trailing 30-day window."""
+    from fulltime.plans import team_reports
+
+    return team_reports.rolling_goal_rate(_staged(spark, root))
+
+
+# --- market reports ----------------------------------------------------------------
+
+def bookmaker_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Mean bookmaker overround per league season and price set."""
+    from fulltime.plans import market
+
+    return market.bookmaker_margins(_staged(spark, root))
+
+
+def implied_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Margin-free implied probabilities of every match with average odds."""
+    from fulltime.plans import market
+
+    return market.implied_probabilities(_staged(spark, root))
+
+
+def market_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often the market favourite won, per league season."""
+    from fulltime.plans import market
+
+    return market.market_accuracy(_staged(spark, root))
+
+
+def backtest_flat_stakes(spark: SparkSession, root: str) -> DataFrame:
+    """Profit of one-unit betting rules at one bookmaker's prices."""
+    from fulltime.plans import market
+
+    return market.backtest_flat_stakes(_staged(spark, root))
+
+
+def long_shot_results(spark: SparkSession, root: str) -> DataFrame:
+    """Matches won by a clear outsider."""
+    from fulltime.plans import market
+
+    return market.long_shot_results(_staged(spark, root))
+
+
+def favourite_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Win rate by band of implied win probability."""
+    from fulltime.plans import market
+
+    return market.favourite_calibration(_team_rows(spark, root))
+
+
+def bookmaker_best_price_share(spark: SparkSession, root: str) -> DataFrame:
+    """How often each bookmaker offered the best price, per league."""
+    from fulltime.plans import market
+
+    return market.bookmaker_best_price_share(_kept_rows(spark, root))
+
+
+def odds_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Bookmaker prices far from the market average."""
+    from fulltime.plans import market
+
+    return market.odds_outliers(_kept_rows(spark, root))
+
+
+# --- landing reports ---------------------------------------------------------------
+
+def duplicate_matches_report(spark: SparkSession, root: str) -> DataFrame:
+    """Matches loaded more than once."""
+    from fulltime.plans import landing_reports
+
+    return landing_reports.duplicate_matches_report(read_landing(spark, root))
+
+
+def score_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Matches whose score changed between loads."""
+    from fulltime.plans import landing_reports
+
+    return landing_reports.score_corrections(read_landing(spark, root))
+
+
+def staging_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Landing rows that staging drops, with the reason."""
+    from fulltime.plans import landing_reports
+
+    return landing_reports.staging_rejects(read_landing(spark, root))
+
+
+def load_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Landing rows per file load, per league group and in total."""
+    from fulltime.plans import landing_reports
+
+    return landing_reports.load_counts(read_landing(spark, root))
+
+
+def overflow_key_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Unknown source columns found in the overflow object, per league."""
+    from fulltime.plans import landing_reports
+
+    return landing_reports.overflow_key_inventory(read_landing(spark, root))
+
+
+def league_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The league list, labelled main or extra."""
+    from fulltime.plans import landing_reports
+
+    return landing_reports.league_dimension(_league_codes(spark, root))
+
+
+def source_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every file a full download run requests."""
+    from fulltime.plans import landing_reports
+
+    return landing_reports.source_manifest(_league_codes(spark, root))
+
+
+# --- team reports ------------------------------------------------------------------
+
+def discipline_table(spark: SparkSession, root: str) -> DataFrame:
+    """Cards, fouls and fair-play points per team season."""
+    from fulltime.plans import team_reports
+
+    return team_reports.discipline_table(_team_rows(spark, root))
+
+
+def points_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Running points and goal difference through each team season."""
+    from fulltime.plans import team_reports
+
+    return team_reports.points_progression(_team_rows(spark, root))
+
+
+def team_form_last5(spark: SparkSession, root: str) -> DataFrame:
+    """Form over the previous five matches, for every team match."""
+    from fulltime.plans import team_reports
+
+    return team_reports.team_form_last5(_team_rows(spark, root))
+
+
+def unbeaten_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest unbeaten and winning runs per team season."""
+    from fulltime.plans import team_reports
+
+    return team_reports.unbeaten_streaks(_team_rows(spark, root))
+
+
+def team_rest_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days of rest before every match of a team."""
+    from fulltime.plans import team_reports
+
+    return team_reports.team_rest_days(_team_rows(spark, root))
+
+
+TABLE_DATE = "2015-01-01"
+
+
+def table_on_date(spark: SparkSession, root: str, as_of: str = TABLE_DATE) -> DataFrame:
+    """League tables as they stood on a date."""
+    from fulltime.plans import team_reports
+
+    return team_reports.table_on_date(_team_rows(spark, root), as_of)
+
+
+def top_scoring_teams(spark: SparkSession, root: str) -> DataFrame:
+    """The three highest-scoring teams of every league season."""
+    from fulltime.plans import team_reports
+
+    return team_reports.top_scoring_teams(_team_seasons(spark, root))
+
+
+def season_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Best attack, best defence and most wins per league season."""
+    from fulltime.plans import team_reports
+
+    return team_reports.season_extremes(_team_seasons(spark, root))
+
+
+def champions(spark: SparkSession, root: str) -> DataFrame:
+    """Title winner of every league season."""
+    from fulltime.plans import team_reports
+
+    return team_reports.champions(_tables(spark, root))
+
+
+def team_history(spark: SparkSession, root: str) -> DataFrame:
+    """All-time totals per team."""
+    from fulltime.plans import team_reports
+
+    return team_reports.team_history(_tables(spark, root))
+
+
+def season_over_season(spark: SparkSession, root: str) -> DataFrame:
+    """Each team season against the previous one in the same league."""
+    from fulltime.plans import team_reports
+
+    return team_reports.season_over_season(_tables(spark, root))
+
+
+def promotions_relegations(spark: SparkSession, root: str) -> DataFrame:
+    """Teams that changed tier between consecutive seasons of one country."""
+    from fulltime.plans import team_reports
+
+    return team_reports.promotions_relegations(_team_seasons(spark, root), _league_codes(spark, root))
+
+
+def league_tables_named(spark: SparkSession, root: str) -> DataFrame:
+    """League tables with league name, country and tier."""
+    from fulltime.plans import team_reports
+
+    return team_reports.league_tables_named(_tables(spark, root), _league_codes(spark, root))
