@@ -361,3 +361,95 @@ def league_tables_named(spark: SparkSession, root: str) -> DataFrame:
     from fulltime.plans import team_reports
 
     return team_reports.league_tables_named(_tables(spark, root), _league_codes(spark, root))
+
+
+# --- checks, builds and ingestion --------------------------------------------------
+
+def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    staged = _staged(spark, root)
+    rows = results.team_match_rows(staged)
+    seasons = marts.team_seasons(rows)
+    return {
+        "stg_matches": staged,
+        "int_match_results": rows,
+        "mart_team_seasons": seasons,
+        "mart_league_seasons": marts.league_tables(seasons),
+    }
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen declared checks with failures and status."""
+    from fulltime.plans import quality
+
+    return quality.quality_report(spark, _models(spark, root))
+
+
+def quality_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that breaks one of the fifteen checks."""
+    from fulltime.plans import quality
+
+    return quality.quality_violations(_models(spark, root))
+
+
+def build_all_marts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild and publish every model from the landing table."""
+    from fulltime.plans import build
+    from fulltime.session import work_dir
+
+    warehouse = warehouse or f"{work_dir(spark)}/warehouse"
+    return build.build_all_marts(spark, read_landing(spark, root), warehouse)
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    from fulltime.sources.tables import read_match_files
+
+    return read_match_files(spark, root)
+
+
+def default_run_at(files: DataFrame):
+    """Load time of a run: when the newest listed file was written."""
+    return files.agg({"modification_time": "max"}).first()[0]
+
+
+def ingest_match_files(spark: SparkSession, root: str, run_at=None, base_url: str | None = None) -> DataFrame:
+    """Typed landing rows parsed from every downloaded match CSV."""
+    from fulltime.sources import csv_ingest
+
+    files = _files(spark, root)
+    return csv_ingest.ingest_match_files(files, run_at or default_run_at(files), base_url)
+
+
+def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and files that ingestion skipped, with the reason."""
+    from fulltime.sources import csv_ingest
+
+    return csv_ingest.ingest_rejects(_files(spark, root))
+
+
+def header_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct CSV headers across the downloaded files."""
+    from fulltime.sources import csv_ingest
+
+    return csv_ingest.header_variants(_files(spark, root))
+
+
+def match_file_status(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded, empty or missing, per drop folder and expected file."""
+    from fulltime.plans import landing_reports
+    from fulltime.sources import csv_ingest
+
+    manifest = landing_reports.source_manifest(_league_codes(spark, root))
+    return csv_ingest.match_file_status(_files(spark, root), manifest)
+
+
+def ingest_to_marts(spark: SparkSession, root: str, run_at=None) -> DataFrame:
+    """Land the drop of CSV files, rebuild every model over the whole landing table, check and publish."""
+    from fulltime.plans import build
+    from fulltime.session import work_dir
+    from fulltime.sources.sinks import new_run_id
+
+    base = f"{work_dir(spark)}/ingest_to_marts/{new_run_id()}"
+    return build.ingest_to_marts(
+        spark, _files(spark, root), read_landing(spark, root),
+        f"{base}/raw_matches_flat_appended", f"{base}/warehouse", run_at,
+    )

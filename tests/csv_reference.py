@@ -1,0 +1,83 @@
+"""A plain-Python statement of the ingestion rules, used to check the Spark parser."""
+
+from __future__ import annotations
+
+import csv
+import io
+import json
+import re
+
+from fulltime.sources.csv_ingest import NA_TOKENS
+from fulltime.sources.schemas import INT_COLUMNS, KNOWN_SOURCE_COLUMNS, STRING_SOURCE_COLUMNS
+
+MAIN = re.compile(r"^(.*?)(mmz4281/([^/]+)/([^/]+)\.csv)$")
+EXTRA = re.compile(r"^(.*?)(new/([^/]+)\.csv)$")
+
+
+def _norm(name: str, i: int) -> str:
+    n = name.strip().lower().replace(" ", "_")
+    if n == "as":
+        n = "as_"
+    return n or f"unnamed:_{i}"
+
+
+def _num(v, kind):
+    if v is None:
+        return None
+    try:
+        x = float(v.strip())
+    except ValueError:
+        return None
+    if kind == "int":
+        if x != x or x in (float("inf"), float("-inf")):
+            return None
+        return int(x)
+    return x
+
+
+def parse_file(path: str, content: bytes):
+    """(rows, rejected line numbers with reasons) of one listed file."""
+    m, e = MAIN.match(path), EXTRA.match(path)
+    if not m and not e:
+        return [], [(path, None, "not_csv")]
+    if len(content) == 0:
+        return [], [(path, None, "zero_bytes")]
+    league, season = (m.group(4), m.group(3)) if m else (e.group(3), "all")
+    text = content.decode("utf-8", errors="replace")
+    if text.startswith("﻿"):
+        text = text[1:]
+    first = re.split(r"\r?\n", text, maxsplit=1)[0]
+    if first.strip() == "":
+        return [], [(path, None, "no_header")]
+    reader = csv.reader(io.StringIO(text, newline=""))
+    records = []
+    line = 1
+    for rec in reader:
+        records.append((line, rec))
+        line = reader.line_num + 1
+    header = [_norm(h, i) for i, h in enumerate(records[0][1])]
+    seen = {}
+    for i, h in enumerate(header):
+        if h in seen:
+            header[i] = f"{h}.{i}"
+        seen.setdefault(h, i)
+    rows, rejects = [], []
+    for ln, fields in records[1:]:
+        if not fields:
+            fields = [""]
+        if all(f in NA_TOKENS for f in fields):
+            rejects.append((path, ln, "blank"))
+            continue
+        if len(fields) > len(header):
+            rejects.append((path, ln, "too_many_fields"))
+            continue
+        vals = {h: (fields[i] if i < len(fields) and fields[i] not in NA_TOKENS else None)
+                for i, h in enumerate(header)}
+        row = {"league_code": league, "season_code": season, "source_url": path}
+        for c in KNOWN_SOURCE_COLUMNS:
+            v = vals.get(c)
+            row[c] = v if c in STRING_SOURCE_COLUMNS else _num(v, "int" if c in INT_COLUMNS else "double")
+        extra = {k: v for k, v in vals.items() if v is not None and k not in KNOWN_SOURCE_COLUMNS}
+        row["_extra_columns"] = json.dumps(extra, sort_keys=True) if extra else None
+        rows.append(row)
+    return rows, rejects
