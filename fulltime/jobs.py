@@ -453,3 +453,68 @@ def ingest_to_marts(spark: SparkSession, root: str, run_at=None) -> DataFrame:
         spark, _files(spark, root), read_landing(spark, root),
         f"{base}/raw_matches_flat_appended", f"{base}/warehouse", run_at,
     )
+
+
+# --- approximate summaries, ratings and learned models -----------------------------
+
+def approx_distinct_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct teams per league season."""
+    from fulltime.plans import approximate
+
+    return approximate.approx_distinct_teams(_staged(spark, root))
+
+
+def approx_goal_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of total goals per match, per league."""
+    from fulltime.plans import approximate
+
+    return approximate.approx_goal_quantiles(_staged(spark, root))
+
+
+def approx_top_scorelines(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent final scores of each league."""
+    from fulltime.plans import approximate
+
+    return approximate.approx_top_scorelines(_staged(spark, root))
+
+
+def team_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected sets of teams linked by matches."""
+    from fulltime.plans import ratings
+
+    return ratings.team_graph_components(_staged(spark, root))
+
+
+def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Elo rating of every team through history."""
+    from fulltime.plans import ratings
+
+    return ratings.elo_ratings(_staged(spark, root))
+
+
+def massey_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares strengths per league season."""
+    from fulltime.plans import ratings
+
+    return ratings.massey_ratings(_staged(spark, root))
+
+
+def goals_poisson_model(spark: SparkSession, root: str) -> DataFrame:
+    """Attack and defence strengths per team and league season."""
+    from fulltime.plans import ratings
+
+    return ratings.goals_poisson_model(_staged(spark, root))
+
+
+def team_style_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Team seasons grouped by playing style."""
+    from fulltime.plans import learning
+
+    return learning.team_style_clusters(_team_rows(spark, root))
+
+
+def outcome_model_from_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome probabilities learned from odds on older seasons, for newer matches."""
+    from fulltime.plans import learning
+
+    return learning.outcome_model_from_odds(_staged(spark, root))
