@@ -24,34 +24,48 @@ class Check:
     accepted: tuple = field(default=())
 
 
-def _offending(df: DataFrame, check: Check, row_key: Column) -> DataFrame:
+def _violation(check: Check, row_key: Column) -> Column:
+    """A struct describing the row's breach of ``check``, or NULL when it passes."""
     c = check.column_name
     if check.check_name == "unique":
-        n = F.count(F.lit(1)).over(Window.partitionBy(c))
-        bad = df.where(F.col(c).isNotNull()).withColumn("_n", n).where(F.col("_n") > 1)
-        value = F.col(c).cast("string")
+        bad, value = F.col(c).isNotNull() & (F.col(f"_count_{c}") > 1), F.col(c).cast("string")
     elif check.check_name == "not_null":
-        bad, value = df.where(F.col(c).isNull()), F.lit(None).cast("string")
+        bad, value = F.col(c).isNull(), F.lit(None).cast("string")
     elif check.check_name == "accepted_values":
-        bad = df.where(F.col(c).isNotNull() & ~F.col(c).isin(list(check.accepted)))
+        bad = F.col(c).isNotNull() & ~F.col(c).isin(list(check.accepted))
         value = F.col(c).cast("string")
     elif check.check_name == "expression":
         # a NULL outcome passes, as in SQL data tests
-        bad, value = df.where(~F.expr(c)), F.lit(None).cast("string")
+        bad, value = F.coalesce(~F.expr(c), F.lit(False)), F.lit(None).cast("string")
     else:
         raise ValueError(f"unknown check {check.check_name}")
-    return bad.select(
+    return F.when(bad, F.struct(
         F.lit(check.model).alias("model"),
         F.lit(check.check_name).alias("check_name"),
         F.lit(c).alias("column_name"),
         row_key.alias("row_key"),
         value.alias("value"),
-    )
+    ))
 
 
 def violations(tables: dict[str, DataFrame], checks: list[Check], row_keys: dict[str, Column]) -> DataFrame:
-    """One row per offending row per check."""
-    parts = [_offending(tables[ch.model], ch, row_keys[ch.model]) for ch in checks]
+    """One row per offending row per check, from a single pass over each table.
+
+    All checks of a table are evaluated in one projection that emits the
+    row's breaches, so the table is read once however many checks it has.
+    Uniqueness needs the count of each value, taken with a window over that
+    column.
+    """
+    parts = []
+    for model in dict.fromkeys(ch.model for ch in checks):
+        mine = [ch for ch in checks if ch.model == model]
+        df = tables[model]
+        for ch in mine:
+            if ch.check_name == "unique":
+                c = ch.column_name
+                df = df.withColumn(f"_count_{c}", F.count(F.lit(1)).over(Window.partitionBy(c)))
+        found = F.filter(F.array(*[_violation(ch, row_keys[model]) for ch in mine]), lambda v: v.isNotNull())
+        parts.append(df.select(F.inline(found)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

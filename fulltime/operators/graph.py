@@ -1,10 +1,16 @@
-"""Connected components of an edge list, by iterated minimum-label propagation.
+"""Connected components of an edge list: minimum-label propagation with pointer jumping.
 
-Each round joins the current labels onto the edges and keeps, per vertex, the
-smallest label among itself and its neighbours: one shuffle join and one
-aggregation. Rounds stop when no label changes, and the labels are
-checkpointed to the session's checkpoint folder every few rounds so the plan
-stays short and a lost executor only repeats the last rounds.
+Each round (1) gives every vertex the smallest label among itself and its
+neighbours, then (2) replaces each label by the label of the vertex it names
+(pointer jumping), which roughly halves the remaining distance to the
+component's smallest vertex, so rounds grow with the logarithm of the
+component diameter rather than with the diameter. A round is two joins and
+one aggregation; the labels are checkpointed to the session's checkpoint
+folder after each round so the plan stays short and a lost executor only
+repeats that round.
+
+Labels only ever decrease and always name a vertex of the same component, so
+at the fixed point every vertex carries its component's smallest vertex.
 """
 
 from __future__ import annotations
@@ -14,26 +20,27 @@ from pyspark.sql import functions as F
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         checkpoint_every: int = 1, max_rounds: int = 10_000) -> DataFrame:
+                         max_rounds: int = 10_000) -> DataFrame:
     """(vertex, component) with component the smallest vertex of its connected set."""
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    links = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    links = links.checkpoint()
+    links = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = links.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
-    for round_no in range(1, max_rounds + 1):
-        offered = links.join(labels.withColumnRenamed("vertex", "b"), "b").select(
-            F.col("a").alias("vertex"), F.col("component").alias("offer")
-        )
-        updated = labels.join(offered, "vertex", "left").groupBy("vertex").agg(
-            F.least(F.min("component"), F.min("offer")).alias("component")
+    for _ in range(max_rounds):
+        offers = links.join(labels.select(F.col("vertex").alias("b"), F.col("component").alias("offer")), "b")
+        hooked = labels.join(offers.select(F.col("a").alias("vertex"), "offer"), "vertex", "left").groupBy(
+            "vertex"
+        ).agg(
+            F.min("component").alias("old"),
+            F.least(F.min("component"), F.min("offer")).alias("hooked"),
         )
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        before = labels.withColumnRenamed("component", "before")
-        changed = updated.join(before, "vertex").where(F.col("component") != F.col("before")).limit(1).count()
-        labels = updated
+        parents = hooked.select(F.col("vertex").alias("hooked"), F.col("hooked").alias("grand"))
+        jumped = hooked.join(parents, "hooked", "left").select(
+            "vertex", "old", F.least(F.col("hooked"), F.coalesce("grand", "hooked")).alias("component")
+        ).checkpoint()
+        changed = jumped.where(F.col("component") != F.col("old")).limit(1).count()
+        labels = jumped.select("vertex", "component")
         if changed == 0:
             break
     return labels

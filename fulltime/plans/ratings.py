@@ -14,10 +14,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ from fulltime.operators.graph import component_sizes, connected_components
 
 LS = ["league_code", "season_code"]
 
+# The per-group Python functions below run on executors; ship their code with
+# the job so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def team_graph_components(staged: DataFrame) -> DataFrame:
     """Each team name with the smallest name of its connected set and the set's size."""
