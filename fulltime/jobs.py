@@ -518,3 +518,18 @@ def outcome_model_from_odds(spark: SparkSession, root: str) -> DataFrame:
     from fulltime.plans import learning
 
     return learning.outcome_model_from_odds(_staged(spark, root))
+
+
+# --- incremental merges ------------------------------------------------------------
+
+UPSERT_SPLIT = "2025-07-01 00:00:00"
+
+
+def upsert_staged_matches(spark: SparkSession, root: str, split_at: str = UPSERT_SPLIT) -> DataFrame:
+    """Stored staging over earlier loads, merged with the later loads by match_id."""
+    from fulltime.plans import upsert
+    from fulltime.session import work_dir
+    from fulltime.sources.sinks import new_run_id
+
+    work = f"{work_dir(spark)}/upsert_staged_matches/{new_run_id()}"
+    return upsert.upsert_staged_matches(spark, read_landing(spark, root), split_at, work)
