@@ -318,3 +318,13 @@ FROM (SELECT s.*, r.date AS date_text FROM stg_matches s JOIN (
                coalesce(awayteam, '_dbt_utils_surrogate_key_null_'))) AS match_id, date
         FROM raw_matches_flat) r USING (match_id)) x
 GROUP BY league_code, season_code HAVING count(*) FILTER (WHERE match_date IS NULL) > 0""")
+
+
+# DuckDB's own \s is ASCII only; this class lists Unicode White_Space.
+_WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+TEAM_NAME_VARIANTS_SQL = over_staged(f"""
+, n AS (SELECT home_team AS name FROM stg_matches UNION ALL SELECT away_team FROM stg_matches),
+f AS (SELECT name, lower(trim(regexp_replace(name, '{_WS}', ' ', 'g'), ' ')) AS folded_name FROM n)
+SELECT folded_name, list_sort(list(DISTINCT name)) AS variants, count(*) AS team_rows
+FROM f GROUP BY folded_name HAVING count(DISTINCT name) >= 2""")

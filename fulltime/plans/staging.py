@@ -80,12 +80,11 @@ def newest_load_order() -> list[Column]:
 
 
 def _tiebreak_columns() -> list[str]:
-    return [
-        "div", "time", "fthg", "ftag", "ftr", "hthg", "htag", "htr", "referee",
-        "hs", "as_", "hst", "ast", "hf", "af", "hc", "ac", "hy", "ay", "hr", "ar",
-        "b365h", "b365d", "b365a", "psh", "psd", "psa", "avgh", "avgd", "avga",
-        "maxh", "maxd", "maxa",
-    ]
+    """Every landing column that can differ between rows of one match and load."""
+    from fulltime.sources.schemas import KNOWN_SOURCE_COLUMNS
+
+    key_parts = {"date", "hometeam", "awayteam"}
+    return [c for c in KNOWN_SOURCE_COLUMNS if c not in key_parts] + ["_extra_columns"]
 
 
 def keyed_played_rows(raw: DataFrame) -> DataFrame:
@@ -166,7 +165,7 @@ WHERE rn = 1
     )
 
 
-_TEXT = {"div", "time", "ftr", "htr", "referee"}
+_TEXT = {"div", "time", "ftr", "htr", "referee", "_extra_columns"}
 
 
 # DuckDB statement of the staging model over the landing table.

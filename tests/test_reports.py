@@ -44,6 +44,12 @@ CASES = [
     ("season_over_season", tr.SEASON_OVER_SEASON_SQL),
     ("promotions_relegations", tr.PROMOTIONS_RELEGATIONS_SQL),
     ("league_tables_named", tr.LEAGUE_TABLES_NAMED_SQL),
+    ("duplicate_matches_report", lr.DUPLICATE_MATCHES_REPORT_SQL),
+    ("score_corrections", lr.SCORE_CORRECTIONS_SQL),
+    ("staging_rejects", lr.STAGING_REJECTS_SQL),
+    ("bookmaker_best_price_share", lr.BOOKMAKER_BEST_PRICE_SHARE_SQL),
+    ("odds_outliers", lr.ODDS_OUTLIERS_SQL),
+    ("team_name_variants", mr.TEAM_NAME_VARIANTS_SQL),
 ]
 
 
