@@ -366,9 +366,18 @@ def league_tables_named(spark: SparkSession, root: str) -> DataFrame:
 # --- checks, builds and ingestion --------------------------------------------------
 
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    staged = _staged(spark, root)
+    """The four checked models; staging and team seasons each feed several of them.
+
+    They are checkpointed to the session's checkpoint folder, so the landing
+    table is deduplicated once, not once per model, and a lost executor
+    recomputes from the checkpoint rather than from the landing table.
+    """
+    from fulltime.session import work_dir
+
+    work_dir(spark)
+    staged = _staged(spark, root).checkpoint()
     rows = results.team_match_rows(staged)
-    seasons = marts.team_seasons(rows)
+    seasons = marts.team_seasons(rows).checkpoint()
     return {
         "stg_matches": staged,
         "int_match_results": rows,

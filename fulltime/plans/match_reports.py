@@ -239,26 +239,34 @@ FROM stg_matches WHERE referee IS NOT NULL AND referee <> '' GROUP BY 1, 2, 3"""
 def referee_home_bias(staged: DataFrame, min_matches: int = 10) -> DataFrame:
     """Career referees' home wins against the home-win share of their league seasons.
 
-    The league-season shares are an aggregate with one row per league season;
-    adaptive execution turns the join into a broadcast when that side is small
-    at run time and keeps a shuffle join otherwise.
+    One grouping-sets aggregation over the staged matches gives both the
+    per-(referee, league season) counts and the per-league-season home-win
+    share p. p is constant within a league season, so a referee's expected
+    home wins and variance are sums of n * p and n * p * (1 - p) over his
+    league seasons: the join is between two small aggregates, never the
+    matches themselves.
     """
-    rates = staged.groupBy(*LS).agg(
-        (count_if(F.col("result_ft") == "H") / F.count(F.lit(1))).alias("p")
+    g = staged.groupingSets(
+        [["referee", *LS], LS], "referee", *LS
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        count_if(F.col("result_ft") == "H").alias("h"),
+        F.grouping_id().alias("_gid"),
     )
-    refs = refereed(staged).select("referee", "result_ft", *LS).join(rates, LS)
-    p = F.col("p")
-    var = F.sum(p * (1 - p))
-    out = refs.groupBy("referee").agg(
-        F.count(F.lit(1)).alias("matches"),
-        count_if(F.col("result_ft") == "H").alias("home_wins"),
-        F.sum(p).alias("expected_home_wins"),
-        var.alias("_var"),
+    per_ref = g.where((F.col("_gid") == 0) & F.col("referee").isNotNull() & (F.col("referee") != ""))
+    rates = g.where(F.col("_gid") == 4).select(*LS, (F.col("h") / F.col("n")).alias("p"))
+    j = per_ref.join(rates, LS)
+    p, n = F.col("p"), F.col("n")
+    out = j.groupBy("referee").agg(
+        F.sum(n).alias("matches"),
+        F.sum("h").alias("home_wins"),
+        F.sum(n * p).alias("expected_home_wins"),
+        F.sum(n * p * (1 - p)).alias("_var"),
     ).where(F.col("matches") >= min_matches)
     excess = F.col("home_wins") - F.col("expected_home_wins")
     return out.select(
-        "referee", "matches", "home_wins", "expected_home_wins",
-        excess.alias("excess"),
+        "referee", F.col("matches").cast("long").alias("matches"), F.col("home_wins").cast("long").alias("home_wins"),
+        "expected_home_wins", excess.alias("excess"),
         F.when(F.col("_var") > 0, excess / F.sqrt("_var")).alias("z"),
     )
 
