@@ -368,16 +368,15 @@ def league_tables_named(spark: SparkSession, root: str) -> DataFrame:
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four checked models; staging and team seasons each feed several of them.
 
-    They are checkpointed to the session's checkpoint folder, so the landing
+    They are written to the session's shared work folder, so the landing
     table is deduplicated once, not once per model, and a lost executor
-    recomputes from the checkpoint rather than from the landing table.
+    recomputes from the written tables rather than from the landing table.
     """
-    from fulltime.session import work_dir
+    from fulltime.operators.materialize import materialize
 
-    work_dir(spark)
-    staged = _staged(spark, root).checkpoint()
+    staged = materialize(_staged(spark, root), "stg_matches")
     rows = results.team_match_rows(staged)
-    seasons = marts.team_seasons(rows).checkpoint()
+    seasons = materialize(marts.team_seasons(rows), "mart_team_seasons")
     return {
         "stg_matches": staged,
         "int_match_results": rows,

@@ -5,9 +5,9 @@ neighbours, then (2) replaces each label by the label of the vertex it names
 (pointer jumping), which roughly halves the remaining distance to the
 component's smallest vertex, so rounds grow with the logarithm of the
 component diameter rather than with the diameter. A round is two joins and
-one aggregation; the labels are checkpointed to the session's checkpoint
-folder after each round so the plan stays short and a lost executor only
-repeats that round.
+one aggregation; the labels are written to the session's shared work folder
+after each round so the plan stays short and a lost executor only repeats
+that round.
 
 Labels only ever decrease and always name a vertex of the same component, so
 at the fixed point every vertex carries its component's smallest vertex.
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fulltime.operators.materialize import materialize
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 10_000) -> DataFrame:
@@ -25,7 +27,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    links = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    links = materialize(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
+                        "links")
     labels = links.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
     for _ in range(max_rounds):
         offers = links.join(labels.select(F.col("vertex").alias("b"), F.col("component").alias("offer")), "b")
@@ -36,9 +39,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             F.least(F.min("component"), F.min("offer")).alias("hooked"),
         )
         parents = hooked.select(F.col("vertex").alias("hooked"), F.col("hooked").alias("grand"))
-        jumped = hooked.join(parents, "hooked", "left").select(
+        jumped = materialize(hooked.join(parents, "hooked", "left").select(
             "vertex", "old", F.least(F.col("hooked"), F.coalesce("grand", "hooked")).alias("component")
-        ).checkpoint()
+        ), "labels")
         changed = jumped.where(F.col("component") != F.col("old")).limit(1).count()
         labels = jumped.select("vertex", "component")
         if changed == 0:
