@@ -102,3 +102,82 @@ def test_listed_files(spark, request, root):
     path = request.getfixturevalue(root)
     items = duckdb.connect().execute(f"SELECT path, content FROM '{path}/match_files.parquet'").fetchall()
     _check(read_match_files(spark, path), items)
+
+
+def _python_header(content: bytes):
+    import csv
+    import io
+    import re
+
+    text = content.decode("utf-8", errors="replace")
+    if text.startswith("﻿"):
+        text = text[1:]
+    first = re.split(r"\r?\n", text, maxsplit=1)[0]
+    if not text or first.strip() == "":
+        return None
+    names = next(csv.reader(io.StringIO(text, newline="")))
+    out = []
+    for i, n in enumerate(names):
+        n = n.strip().lower().replace(" ", "_")
+        n = "as_" if n == "as" else (n or f"unnamed:_{i}")
+        out.append(n if n not in out else f"{n}.{i}")
+    return tuple(out)
+
+
+@pytest.mark.parametrize("root", ["sf01", "odd"])
+def test_header_variants(spark, request, root):
+    from fulltime.sources.schemas import KNOWN_SOURCE_COLUMNS
+    from fulltime.sources.tables import read_match_files
+    from tests.csv_reference import EXTRA, MAIN
+
+    path = request.getfixturevalue(root)
+    items = duckdb.connect().execute(f"SELECT path, content FROM '{path}/match_files.parquet'").fetchall()
+    groups = {}
+    for p, c in items:
+        if not (MAIN.match(p) or EXTRA.match(p)):
+            continue
+        h = _python_header(bytes(c))
+        if h is None:
+            continue
+        n, first = groups.get(h, (0, None))
+        groups[h] = (n + 1, p if first is None or p.encode() < first.encode() else first)
+    expected = {h: (n, tuple(x for x in h if x not in KNOWN_SOURCE_COLUMNS), f) for h, (n, f) in groups.items()}
+    got = {tuple(r["header"]): (r["files"], tuple(r["unknown_columns"]), r["first_path"])
+           for r in ci.header_variants(read_match_files(spark, path)).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("root", ["sf01", "odd"])
+def test_match_file_status(spark, request, root):
+    from fulltime import jobs
+    from tests.csv_reference import EXTRA, MAIN
+
+    path = request.getfixturevalue(root)
+    con = duckdb.connect()
+    items = con.execute(f"SELECT path, content FROM '{path}/match_files.parquet'").fetchall()
+    codes = [r[0] for r in con.execute(f"SELECT league_code FROM '{path}/league_codes.parquet'").fetchall()]
+    from fulltime.functions.columns import MAIN_LEAGUES
+
+    manifest = []
+    for code in codes:
+        if code in MAIN_LEAGUES:
+            manifest += [(code, f"{y % 100:02d}{(y + 1) % 100:02d}") for y in range(1993, 2026)]
+        else:
+            manifest.append((code, "all"))
+    rel = {(c, s): (f"mmz4281/{s}/{c}.csv" if s != "all" else f"new/{c}.csv") for c, s in manifest}
+    drops = {}
+    for p, c in items:
+        m = MAIN.match(p) or EXTRA.match(p)
+        if m:
+            drops.setdefault(m.group(1), {})[m.group(2)] = bytes(c)
+    expected = {}
+    for drop, files in drops.items():
+        for key, r in rel.items():
+            if r not in files:
+                expected[(drop,) + key] = (drop + r, "missing", 0)
+            else:
+                rows, _ = parse_file(drop + r, files[r])
+                expected[(drop,) + key] = (drop + r, "loaded" if rows else "empty", len(rows))
+    got = {(r["drop_folder"], r["league_code"], r["season_code"]): (r["path"], r["status"], r["data_rows"])
+           for r in jobs.match_file_status(spark, path).collect()}
+    assert got == expected
