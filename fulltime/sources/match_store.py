@@ -45,7 +45,7 @@ def store_columns() -> list[str]:
 
 def create_store(raw: DataFrame, store_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write a new store from landing rows."""
-    (load_winners(raw, buckets).select(store_columns())
+    (load_winners(raw, buckets).select(store_columns()).repartition("key_bucket")
      .write.mode("overwrite").partitionBy("key_bucket").parquet(store_dir))
 
 
@@ -78,7 +78,9 @@ def merge_rows(spark: SparkSession, raw: DataFrame, store_dir: str, scratch_dir:
     # pruning and adaptive execution keep this to the touched buckets' files
     old = stored.join(touched, "key_bucket", "left_semi").select(store_columns())
     merged = latest_per_key(old.unionByName(new), ["match_id", "loaded_at"], newest_load_order())
-    merged.select(store_columns()).write.mode("overwrite").partitionBy("key_bucket").parquet(scratch_dir)
+    # one file per touched bucket: cluster by the bucket before the partitioned write
+    (merged.select(store_columns()).repartition("key_bucket")
+     .write.mode("overwrite").partitionBy("key_bucket").parquet(scratch_dir))
     replacement = read_store(spark, scratch_dir).select(store_columns())
     (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket").parquet(store_dir))

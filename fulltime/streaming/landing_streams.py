@@ -115,11 +115,12 @@ def stream_league_table(spark: SparkSession, source_dir: str, state_dir: str,
             new_kept = others.unionByName(now.select(cols))
         else:
             new_kept = now.select(cols)
-        new_kept.write.mode("overwrite").partitionBy(*LS).parquet(f"{scratch}/kept")
+        # one file per league season partition
+        new_kept.repartition(*LS).write.mode("overwrite").partitionBy(*LS).parquet(f"{scratch}/kept")
         fresh = spark.read.schema(KEPT_SCHEMA).parquet(f"{scratch}/kept")
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LS).parquet(kept_dir)
         tables = _tables_for(fresh)
-        tables.write.mode("overwrite").partitionBy(*LS).parquet(f"{scratch}/tables")
+        tables.repartition(*LS).write.mode("overwrite").partitionBy(*LS).parquet(f"{scratch}/tables")
         (spark.read.schema(tables.schema).parquet(f"{scratch}/tables").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*LS).parquet(tables_dir))
 
