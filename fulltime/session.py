@@ -15,6 +15,28 @@ JOB_SETTINGS = {
 }
 
 
+# Settings for large clusters. Shuffles start wide and adaptive execution
+# coalesces them to ~128 MB partitions at run time, so the same jobs fit
+# executor memory from one league to the whole history; hot keys in joins
+# are split by the skew-join handling. Scans read 256 MB splits.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_cluster_settings(spark: SparkSession) -> SparkSession:
+    """Apply ``JOB_SETTINGS`` and ``CLUSTER_SETTINGS`` for a run on a large cluster."""
+    apply_job_settings(spark)
+    for k, v in CLUSTER_SETTINGS.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def apply_job_settings(spark: SparkSession) -> SparkSession:
     for k, v in JOB_SETTINGS.items():
         spark.conf.set(k, v)

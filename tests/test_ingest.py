@@ -8,7 +8,7 @@ import pytest
 
 from fulltime.sources import csv_ingest as ci
 from fulltime.sources.schemas import MATCH_FILES_SCHEMA
-from tests.csv_reference import parse_file
+from tests.csv_rules import parse_file
 
 RUN_AT = dt.datetime(2026, 2, 1, 12, 0, 0)
 
@@ -128,7 +128,7 @@ def _python_header(content: bytes):
 def test_header_variants(spark, request, root):
     from fulltime.sources.schemas import KNOWN_SOURCE_COLUMNS
     from fulltime.sources.tables import read_match_files
-    from tests.csv_reference import EXTRA, MAIN
+    from tests.csv_rules import EXTRA, MAIN
 
     path = request.getfixturevalue(root)
     items = duckdb.connect().execute(f"SELECT path, content FROM '{path}/match_files.parquet'").fetchall()
@@ -150,7 +150,7 @@ def test_header_variants(spark, request, root):
 @pytest.mark.parametrize("root", ["sf01", "odd"])
 def test_match_file_status(spark, request, root):
     from fulltime import jobs
-    from tests.csv_reference import EXTRA, MAIN
+    from tests.csv_rules import EXTRA, MAIN
 
     path = request.getfixturevalue(root)
     con = duckdb.connect()
