@@ -47,3 +47,29 @@ def read_league_codes(spark: SparkSession, root: str) -> DataFrame:
 def read_match_files(spark: SparkSession, root: str) -> DataFrame:
     """The listing of downloaded CSV files, one row per file with its bytes."""
     return read_table(spark, root, "match_files", MATCH_FILES_SCHEMA)
+
+
+def read_league_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The league list from its CSV seed (header line, declared types)."""
+    return spark.read.schema(LEAGUE_CODES_SCHEMA).option("header", True).csv(path)
+
+
+def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder`` as (path, modification_time, length, content).
+
+    The same shape as the ``match_files`` listing, so the CSV ingestion reads
+    a folder in storage exactly as it reads a listing table. Paths are
+    returned relative to ``folder``. Spark's file scan skips zero-length
+    files, so they are absent here (they would give no rows either way).
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    root = files.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    qualified = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    prefix = qualified.rstrip("/") + "/"
+    return files.select(
+        F.when(F.col("path").startswith(prefix), F.substring(F.col("path"), len(prefix) + 1, 1 << 30))
+        .otherwise(F.col("path")).alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        F.col("length").cast("long").alias("length"),
+        "content",
+    )
