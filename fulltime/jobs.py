@@ -541,3 +541,17 @@ def upsert_staged_matches(spark: SparkSession, root: str, split_at: str = UPSERT
 
     work = f"{work_dir(spark)}/upsert_staged_matches/{new_run_id()}"
     return upsert.upsert_staged_matches(spark, read_landing(spark, root), split_at, work)
+
+
+def venue_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Home-only and away-only league tables."""
+    from fulltime.plans import team_reports
+
+    return team_reports.venue_tables(_team_rows(spark, root))
+
+
+def competitive_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of strength within each league season (Noll-Scully ratio)."""
+    from fulltime.plans import team_reports
+
+    return team_reports.competitive_balance(_team_seasons(spark, root))

@@ -437,3 +437,69 @@ LEAGUE_TABLES_NAMED_SQL = over_league_tables("""
 SELECT t.league_code, t.season_code, t.team, t.position, t.teams_in_league, t.played, t.total_points,
   t.goal_difference, t.zone, l.league_name, l.country, CAST(l.tier AS INTEGER) AS tier
 FROM mart_league_seasons t LEFT JOIN league_codes l ON l.league_code = t.league_code""")
+
+
+def venue_tables(team_rows: DataFrame) -> DataFrame:
+    """Home-only and away-only league tables of every league season.
+
+    Positions rank within league, season and venue with the final-table
+    order (points, goal difference, goals for descending with NULL first,
+    then name).
+    """
+    r = F.col("result")
+    g = team_rows.groupBy(*LS, "venue", "team").agg(
+        F.count(F.lit(1)).alias("played"),
+        count_if(r == "W").alias("wins"),
+        count_if(r == "D").alias("draws"),
+        count_if(r == "L").alias("losses"),
+        F.sum("points").cast("long").alias("total_points"),
+        F.sum("goals_scored").cast("long").alias("goals_for"),
+        F.sum("goals_conceded").cast("long").alias("goals_against"),
+        F.sum("goal_difference").cast("long").alias("goal_difference"),
+    )
+    ranked = rank_within(g, [*LS, "venue"], table_order(), "position")
+    return ranked.withColumn("position", F.col("position").cast("long"))
+
+
+VENUE_TABLES_SQL = over_team_rows("""
+SELECT *, row_number() OVER (PARTITION BY league_code, season_code, venue ORDER BY total_points DESC NULLS FIRST,
+    goal_difference DESC NULLS FIRST, goals_for DESC NULLS FIRST, team COLLATE "C") AS position
+FROM (SELECT league_code, season_code, venue, team, count(*) AS played,
+        count(*) FILTER (WHERE result = 'W') AS wins, count(*) FILTER (WHERE result = 'D') AS draws,
+        count(*) FILTER (WHERE result = 'L') AS losses, CAST(sum(points) AS BIGINT) AS total_points,
+        CAST(sum(goals_scored) AS BIGINT) AS goals_for, CAST(sum(goals_conceded) AS BIGINT) AS goals_against,
+        CAST(sum(goal_difference) AS BIGINT) AS goal_difference
+      FROM int_match_results GROUP BY 1, 2, 3, 4) g""")
+
+
+def competitive_balance(seasons: DataFrame) -> DataFrame:
+    """How even each league season was.
+
+    Over its teams: the mean and population standard deviation of points per
+    game and of win share, and the Noll-Scully ratio: the win-share deviation
+    divided by the deviation a league of equal teams would show by chance,
+    0.5 / sqrt(mean matches per team). 1 means as even as coin flips.
+    """
+    ppg = F.col("total_points") / F.col("played")
+    win = F.col("wins") / F.col("played")
+    g = seasons.groupBy(*LS).agg(
+        F.count(F.lit(1)).alias("teams"),
+        F.avg(ppg).alias("mean_points_per_game"),
+        F.stddev_pop(ppg).alias("sd_points_per_game"),
+        F.stddev_pop(win).alias("sd_win_share"),
+        F.avg("played").alias("mean_played"),
+    )
+    ideal = F.lit(0.5) / F.sqrt("mean_played")
+    return g.select(
+        *LS, "teams", "mean_points_per_game", "sd_points_per_game", "sd_win_share",
+        (F.col("sd_win_share") / ideal).alias("noll_scully"),
+    )
+
+
+COMPETITIVE_BALANCE_SQL = over_team_seasons("""
+SELECT league_code, season_code, count(*) AS teams,
+  avg(CAST(total_points AS DOUBLE) / played) AS mean_points_per_game,
+  stddev_pop(CAST(total_points AS DOUBLE) / played) AS sd_points_per_game,
+  stddev_pop(CAST(wins AS DOUBLE) / played) AS sd_win_share,
+  stddev_pop(CAST(wins AS DOUBLE) / played) / (0.5 / sqrt(avg(played))) AS noll_scully
+FROM mart_team_seasons GROUP BY 1, 2""")

@@ -50,6 +50,8 @@ CASES = [
     ("bookmaker_best_price_share", lr.BOOKMAKER_BEST_PRICE_SHARE_SQL),
     ("odds_outliers", lr.ODDS_OUTLIERS_SQL),
     ("team_name_variants", mr.TEAM_NAME_VARIANTS_SQL),
+    ("venue_tables", tr.VENUE_TABLES_SQL),
+    ("competitive_balance", tr.COMPETITIVE_BALANCE_SQL),
 ]
 
 
