@@ -181,3 +181,13 @@ def test_match_file_status(spark, request, root):
     got = {(r["drop_folder"], r["league_code"], r["season_code"]): (r["path"], r["status"], r["data_rows"])
            for r in jobs.match_file_status(spark, path).collect()}
     assert got == expected
+
+
+def test_aliases_land_extra_league_names(spark, odd_files):
+    rows = ci.ingest_match_files(odd_files, RUN_AT, aliases=ci.EXTRA_LEAGUE_ALIASES).where("league_code = 'ARG'")
+    r = rows.first()
+    assert (r["hometeam"], r["awayteam"], r["fthg"], r["ftag"], r["ftr"]) == ("Aa", "Bb", 1, 0, "H")
+    assert json.loads(r["_extra_columns"]) == {"country": "Land Ar", "league": "ARG Premier", "season": "2012",
+                                               "ph": "2.5"}
+    plain = ci.ingest_match_files(odd_files, RUN_AT).where("league_code = 'ARG'").first()
+    assert plain["hometeam"] is None
