@@ -44,20 +44,15 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared folder for published tables, progress logs and lineage cuts.
 
-    Published tables, progress logs and lineage cuts live under it, so they
-    survive the loss of any executor. It must be set on the session.
+    It is the cluster's checkpoint folder (``spark.checkpoint.dir``) when one
+    is set, so the files survive the loss of any executor. Without one it is
+    a ``_fulltime_work`` folder in the session's warehouse location, which a
+    cluster also keeps on shared storage.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            sc.setCheckpointDir(d)
-            d = sc.getCheckpointDir() or d
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_fulltime_work"
     return d.rstrip("/")
