@@ -107,22 +107,42 @@ def stream_league_table(spark: SparkSession, source_dir: str, state_dir: str,
         ).drop("key_bucket")
         have_kept = path_exists(spark, kept_dir)
         cols = [f.name for f in KEPT_SCHEMA.fields]
-        kept = spark.read.schema(KEPT_SCHEMA).parquet(kept_dir) if path_exists(spark, kept_dir) else None
+        kept = (spark.read.schema(KEPT_SCHEMA).parquet(kept_dir).where(F.col("match_id").isNotNull())
+                if path_exists(spark, kept_dir) else None)
         before = kept.join(ids, "match_id", "left_semi") if kept is not None else now.limit(0)
-        touched = before.select(*LS).unionByName(now.select(*LS)).distinct()
+        # pinned: kept is overwritten below, and touched must still name the old seasons
+        before.select(*LS).unionByName(now.select(*LS)).distinct().write.parquet(f"{scratch}/touched")
+        touched = spark.read.schema("league_code string, season_code string").parquet(f"{scratch}/touched")
         if kept is not None:
             others = kept.join(touched, LS, "left_semi").join(ids, "match_id", "left_anti").select(cols)
             new_kept = others.unionByName(now.select(cols))
         else:
             new_kept = now.select(cols)
+        # a league season left without matches gets one marker row (NULL match_id),
+        # so the partition overwrite empties it instead of leaving stale rows
+        emptied = touched.join(new_kept.select(*LS).distinct(), LS, "left_anti")
+        markers = emptied.select([F.col(c) if c in LS else F.lit(None).cast(KEPT_SCHEMA[c].dataType).alias(c)
+                                  for c in cols])
         # one file per league season partition
-        new_kept.repartition(*LS).write.mode("overwrite").partitionBy(*LS).parquet(f"{scratch}/kept")
-        fresh = spark.read.schema(KEPT_SCHEMA).parquet(f"{scratch}/kept")
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LS).parquet(kept_dir)
+        (new_kept.unionByName(markers).repartition(*LS).write.mode("overwrite").partitionBy(*LS)
+         .parquet(f"{scratch}/kept"))
+        staged_kept = spark.read.schema(KEPT_SCHEMA).parquet(f"{scratch}/kept")
+        (staged_kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LS)
+         .parquet(kept_dir))
+        fresh = staged_kept.where(F.col("match_id").isNotNull())
+        # the published tables are small (a row per team season), so they are
+        # partitioned by league only: a batch rewrites its leagues' tables,
+        # recomputing only the touched seasons
         tables = _tables_for(fresh)
-        tables.repartition(*LS).write.mode("overwrite").partitionBy(*LS).parquet(f"{scratch}/tables")
+        leagues = touched.select("league_code").distinct()
+        if path_exists(spark, tables_dir):
+            kept_tables = (spark.read.schema(tables.schema).parquet(tables_dir)
+                           .join(leagues, "league_code", "left_semi").join(touched, LS, "left_anti"))
+            tables = kept_tables.select(tables.columns).unionByName(tables)
+        tables.repartition("league_code").write.mode("overwrite").partitionBy("league_code").parquet(
+            f"{scratch}/tables")
         (spark.read.schema(tables.schema).parquet(f"{scratch}/tables").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*LS).parquet(tables_dir))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("league_code").parquet(tables_dir))
 
     _run(landing_stream(spark, source_dir, files_per_batch), apply, f"{state_dir}/checkpoint")
     cols = marts_columns()
