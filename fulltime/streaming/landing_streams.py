@@ -299,3 +299,10 @@ def stream_ingest_files(spark: SparkSession, drop_dir: str, landing_dir: str, st
     if not path_exists(spark, landing_dir):
         return spark.createDataFrame([], LANDING_SCHEMA)
     return spark.read.schema(LANDING_SCHEMA).parquet(landing_dir).select(cols)
+
+
+# DuckDB statement of the load monitor's counts once every landing row has arrived.
+LOAD_MONITOR_SQL = """
+SELECT date_trunc('hour', loaded_at) AS window_start, date_trunc('hour', loaded_at) + INTERVAL 1 HOUR AS window_end,
+  league_code, count(*) AS rows, count(DISTINCT source_url) AS files
+FROM raw_matches_flat GROUP BY 1, 2, 3"""

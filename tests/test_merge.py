@@ -38,3 +38,10 @@ def test_late_older_rows_do_not_replace_newer(spark, odd, tmp_path):
     match_store.merge_rows(spark, raw.where(F.col("loaded_at") < t), store, str(tmp_path / "m"), 8)
     assert _rows(match_store.staged_from_store(match_store.read_store(spark, store))) == \
         _rows(staging.stage_matches(raw))
+
+
+def test_upsert_job_matches_staging_sql(spark, sf01):
+    from fulltime import jobs
+    from tests.oracle import assert_same
+
+    assert_same(jobs.upsert_staged_matches(spark, sf01), sf01, staging.STAGED_MATCHES_SQL)
