@@ -306,3 +306,24 @@ LOAD_MONITOR_SQL = """
 SELECT date_trunc('hour', loaded_at) AS window_start, date_trunc('hour', loaded_at) + INTERVAL 1 HOUR AS window_end,
   league_code, count(*) AS rows, count(DISTINCT source_url) AS files
 FROM raw_matches_flat GROUP BY 1, 2, 3"""
+
+
+def _score_alerts_sql() -> str:
+    from fulltime.plans.landing_reports import _KEY, _ORDER, _PLAYED
+
+    return f"""
+WITH k AS (SELECT *, {_KEY} AS match_id FROM raw_matches_flat WHERE {_PLAYED}),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id, loaded_at ORDER BY {_ORDER}) AS rn FROM k) x
+      WHERE rn = 1),
+p AS (SELECT match_id, loaded_at, lag(fthg) OVER o AS old_home_goals, lag(ftag) OVER o AS old_away_goals,
+        lag(ftr) OVER o AS old_result, lag(loaded_at) OVER o AS prev_load
+      FROM w WINDOW o AS (PARTITION BY match_id ORDER BY loaded_at))
+SELECT DISTINCT k.match_id, k.loaded_at, p.old_home_goals, p.old_away_goals, p.old_result,
+  k.fthg AS new_home_goals, k.ftag AS new_away_goals, k.ftr AS new_result
+FROM k JOIN p ON p.match_id = k.match_id AND p.loaded_at = k.loaded_at
+WHERE p.prev_load IS NOT NULL AND (p.old_home_goals IS DISTINCT FROM k.fthg OR p.old_away_goals IS DISTINCT FROM k.ftag
+  OR p.old_result IS DISTINCT FROM k.ftr)"""
+
+
+# DuckDB statement of every score alert once the whole landing table has arrived.
+SCORE_ALERTS_SQL = _score_alerts_sql()

@@ -59,3 +59,18 @@ def test_staged_matches_keep_the_newest_load(spark, tmp_path):
     _arrive(spark, older, source, "b", 1_700_000_100)
     out = ls.stream_staged_matches(spark, source, state, 1).collect()
     assert [(r["home_goals_ft"], r["result_ft"]) for r in out] == [(3, "H")]
+
+
+def test_score_alerts_over_the_whole_table_match_sql(spark, odd):
+    import pytest as _pytest
+
+    from fulltime.plans.staging import keyed_played_rows
+    from fulltime.sources import match_store
+    from fulltime.sources.tables import read_landing
+    from tests.oracle import assert_same
+
+    raw = read_landing(spark, odd)
+    alerts = ls.score_alerts(keyed_played_rows(raw), match_store.load_winners(raw, 8))
+    if alerts.count() == 0:
+        _pytest.skip("no corrections in this table")
+    assert_same(alerts, odd, ls.SCORE_ALERTS_SQL)
