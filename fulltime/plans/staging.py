@@ -135,7 +135,6 @@ def _staged_sql() -> str:
         f"THEN CAST(try_strptime(substr(date, 1, 6) || (CASE WHEN {yy} >= 70 THEN '19' ELSE '20' END) "
         "|| substr(date, 7, 2), '%d/%m/%Y') AS DATE) END"
     )
-    renamed = ", ".join(f"{old} AS {new}" for new, old in RENAMES)
     return f"""
 SELECT match_id, league_code, season_code, div, {date_expr} AS match_date,
        time AS kick_off_time, trim(hometeam, ' ') AS home_team, trim(awayteam, ' ') AS away_team,
@@ -159,7 +158,7 @@ FROM (
         WHERE hometeam IS NOT NULL AND awayteam IS NOT NULL AND fthg IS NOT NULL) AS keyed
 ) AS ranked
 WHERE rn = 1
-""".replace("{renamed}", renamed).replace(
+""".replace(
         "{tiebreak}", ", ".join(f'{c} COLLATE "C" ASC NULLS LAST' if c in _TEXT else f"{c} ASC NULLS LAST"
                                 for c in _tiebreak_columns())
     )
