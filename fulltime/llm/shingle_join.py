@@ -35,6 +35,7 @@ from fulltime.operators.materialize import materialize
 PACKED_NGRAMS = 1_500_000
 BUCKET_NGRAMS = 2_000_000
 BITMAP_WORDS = 4
+BROADCAST_SETS = 4_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PACKED = "bucket int, ngrams binary, keys binary, counts binary"
 
@@ -237,7 +238,10 @@ def ordered_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> D
             "ngrams": pa.ListArray.from_arrays(offsets, pa.array(ngrams[kept].view(np.int64))),
             "often": pa.ListArray.from_arrays(offsets, pa.array(often[kept].astype(np.int32)))})
 
-    texts = docs.select("doc_id", "text").join(sets.select("key", "doc_id"), "doc_id").select("key", "text")
+    wanted = sets.select("key", "doc_id")
+    if sets.count() <= BROADCAST_SETS:
+        wanted = F.broadcast(wanted)  # two numbers a row; beyond that size, texts are shuffled to their ids
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("key", "text")
     bits = [f"bits{w}" for w in range(BITMAP_WORDS)]
     parts = texts.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(
         count, f"key long, {', '.join(f'{b} long' for b in bits)}, ngrams array<long>, often array<int>")
