@@ -132,10 +132,14 @@ def log_odds(p: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[bytes], labels: np.ndarray, steps: int = 200, rate: float = 0.05,
         penalty: float = 1e-3) -> QualityModel:
-    """Maximise the conditional likelihood of the lines' labels by gradient ascent with adaptive steps."""
+    """Maximise the conditional likelihood of the lines' labels by gradient ascent with adaptive steps.
+
+    Without any line to learn from, every line is as likely good as bad.
+    """
     shapes, _, counts = line_shapes(texts)
     if not len(shapes):
-        raise ValueError("no labelled document has a line to learn from")
+        size = 3 * N_SHAPES + 1
+        return QualityModel(np.zeros(N_SHAPES), np.ones(N_SHAPES), np.zeros(size), np.zeros((2, 2)), (0.0, 1.0))
     mean, scale = shapes.mean(0), shapes.std(0) + 1e-3
     x = with_neighbours((shapes - mean) / scale, counts)
     y = np.repeat(labels, counts).astype(float)

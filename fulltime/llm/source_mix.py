@@ -61,14 +61,19 @@ def sized_documents(docs: DataFrame, preference: Column, seed: int) -> DataFrame
         "doc_id", "source", "size", preference.cast("double").alias("preference"), draw.alias("draw"))
 
 
+def source_words() -> Column:
+    """The size of a document's source as a divisor: 1 for a source without words."""
+    return F.greatest(F.col("source_size"), F.lit(1))
+
+
 def rank() -> Column:
     """A document's place in its source's order, between 0 and 1: random odds over inclusion odds.
 
     The inclusion chance is the source's share of documents still wanted, scaled by preference.
     """
-    wanted = F.col("target") / F.col("source_size")
+    wanted = F.col("target") / source_words()
     chance = F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), (
-        wanted - F.floor(wanted)) * F.col("preference") * F.col("source_size") / F.col("preferred")))
+        wanted - F.floor(wanted)) * F.col("preference") * source_words() / F.greatest(F.col("preferred"), F.lit(1.0))))
     odds = F.col("draw") / (1 - F.col("draw")) / (chance / (1 - chance))
     return odds / (1 + odds)
 
@@ -82,7 +87,7 @@ def source_cuts(sized: DataFrame, max_copies: int) -> DataFrame:
         targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))
     ).select("t.source", "doc_id", "size", "target", "source_size", rank().alias("rank")).withColumn(
         "interval", F.floor(F.col("rank") * INTERVALS))
-    extra = F.col("target") - F.floor(F.col("target") / F.col("source_size")) * F.col("source_size")
+    extra = F.col("target") - F.floor(F.col("target") / source_words()) * F.col("source_size")
     running = W.partitionBy("source").orderBy("interval").rowsBetween(W.unboundedPreceding, 0)
     sums = placed.groupBy("source", "interval").agg(
         F.sum("size").alias("words"), F.first(extra).alias("extra")
@@ -120,7 +125,7 @@ def copies() -> Column:
     up_to_cut = (F.col("rank") < F.col("cut_rank")) | (
         (F.col("rank") == F.col("cut_rank")) & F.coalesce(F.col("doc_id") <= F.col("cut_id"), F.lit(True)))
     closing = (F.col("rank") == F.col("last_rank")) & F.col("doc_id").eqNullSafe(F.col("last_id"))
-    return F.when(F.col("size") > 0, F.floor(F.col("target") / F.col("source_size")).cast("int") + F.when(
+    return F.when(F.col("size") > 0, F.floor(F.col("target") / source_words()).cast("int") + F.when(
         F.coalesce(before, F.lit(False)) | F.coalesce(up_to_cut, F.lit(False)) | F.coalesce(closing, F.lit(False)), 1).otherwise(0)).otherwise(0)
 
 

@@ -68,9 +68,14 @@ def dependence(toxic: np.ndarray, other: np.ndarray, n_toxic: float, n_other: fl
 
 def fit(texts: list[str], labels: np.ndarray, steps: int = 150, rate: float = 0.05, penalty: float = 1e-3,
         least: float = 8.0) -> ToxicityModel:
-    """Learn from labelled texts; n-grams with a ``dependence`` on the label below ``least`` are left out."""
-    sets = [features(t) for t in texts]
+    """Learn from labelled texts; n-grams with a ``dependence`` on the label below ``least`` are left out.
+
+    Without texts to learn from, every text is as likely toxic as not.
+    """
     size = 1 << TABLE_BITS
+    if not texts:
+        return ToxicityModel(np.zeros(size, np.float32), 0.0)
+    sets = [features(t) for t in texts]
     toxic, other = np.zeros(size), np.zeros(size)
     for own, label in zip(sets, labels):
         (toxic if label else other)[own] += 1
@@ -101,8 +106,6 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 150, rate: float = 0.
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_chars: int = 20_000) -> ToxicityModel:
     """Learn from at most ``max_documents`` labelled documents of up to ``max_chars`` characters."""
     rows = labelled_sample(docs, labels, "toxic", max_documents, max_chars).collect()
-    if not rows:
-        raise ValueError("no labelled document to learn from")
     rows.sort(key=lambda r: (r.label, r.text))
     return fit([r.text for r in rows], np.array([r.label for r in rows], float))
 

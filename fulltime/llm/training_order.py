@@ -110,7 +110,8 @@ def training_order(sequences: DataFrame, key: int, shard_records: int) -> DataFr
     shard = F.floor(F.col("slot") / shard_records).cast("int")
     stride = F.octet_length("tokens") + len(RECORD_END)
     shards = max(1, -(-count // shard_records))
-    return placed.withColumn("shard", shard).repartitionById(shards, F.col("shard")).sortWithinPartitions("slot").select(
+    return placed.withColumn("shard", shard).repartitionById(shards, F.col("shard")).sortWithinPartitions(
+        "shard", "slot").select(
         "slot", "shard", ((F.col("slot") % shard_records) * stride).cast("long").alias("byte_offset"),
         "part", "nth", "n_tokens", "tokens")
 
@@ -121,6 +122,6 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     Spark's text writer puts the bytes out as they are and commits whole files, so a lost executor
     leaves no partial shard. A reader resumes at any slot by seeking to its ``byte_offset``.
     """
-    # the ids are already in order inside each partition, which the writer keeps
+    # rows are sorted by shard and slot already, so the writer does not sort them again
     ordered.select("shard", F.col("tokens").cast("string").alias("record")).write.partitionBy("shard").option(
         "lineSep", RECORD_END.decode()).text(path)
