@@ -15,6 +15,11 @@ from fulltime.sources.tables import read_landing
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:
+    """Staged matches for a report, which reads only the landing columns that it uses."""
+    return staging.stage_matches(read_landing(spark, root), staging.RESULT_COLUMNS)
+
+
+def _whole_staged(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_matches(read_landing(spark, root))
 
 
@@ -28,12 +33,12 @@ def _team_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_matches(spark: SparkSession, root: str) -> DataFrame:
     """Staged matches: one row per match, the newest load winning."""
-    return _staged(spark, root)
+    return _whole_staged(spark, root)
 
 
 def team_match_rows(spark: SparkSession, root: str) -> DataFrame:
     """Two team rows per staged match."""
-    return _team_rows(spark, root)
+    return results.team_match_rows(_whole_staged(spark, root))
 
 
 def team_seasons(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +379,7 @@ def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """
     from fulltime.operators.materialize import materialize
 
-    staged = materialize(_staged(spark, root), "stg_matches")
+    staged = materialize(_whole_staged(spark, root), "stg_matches")
     rows = results.team_match_rows(staged)
     seasons = materialize(marts.team_seasons(rows), "mart_team_seasons")
     return {

@@ -45,8 +45,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         changed = jumped.where(F.col("component") != F.col("old")).limit(1).count()
         labels = jumped.select("vertex", "component")
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components still change after {max_rounds} rounds")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

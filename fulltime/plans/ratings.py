@@ -156,7 +156,7 @@ def massey_ratings(staged: DataFrame) -> DataFrame:
     return pair_totals(staged).groupBy(*LS).applyInPandas(_massey_group, MASSEY_SCHEMA)
 
 
-# Weight of the zero-mean prior on attack and defence strengths; keeps teams
+# Weight of the zero-mean prior on attack, defence and home advantage; keeps teams
 # with few matches (or no goals at all) at finite, shrunken strengths.
 POISSON_RIDGE = 0.5
 
@@ -194,15 +194,26 @@ def _fit_poisson(pdf: pd.DataFrame, ridge: float, iterations: int) -> pd.DataFra
     total = max(y.sum(), 1e-9)
     beta[0] = np.log(total / max(w.sum(), 1e-9))
     penalty = ridge * np.eye(p)
-    penalty[0, 0] = penalty[1, 1] = 0.0
+    # the base rate is all but free; a little weight keeps it finite where nobody scored
+    penalty[0, 0] = 1e-6 * ridge
+
+    def fit_of(b: np.ndarray) -> float:
+        eta = np.clip(x @ b, -30, 30)
+        return float(y @ eta - (w * np.exp(eta)).sum() - b @ penalty @ b / 2)
+
     for _ in range(iterations):
         mu = w * np.exp(np.clip(x @ beta, -30, 30))
         grad = x.T @ (y - mu) - penalty @ beta
         hess = (x * mu[:, None]).T @ x + penalty
         step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+        while fit_of(beta + step) < fit_of(beta) - 1e-9 and np.max(np.abs(step)) > 1e-8:
+            step = step / 2  # a full step can overshoot
         beta += step
-        if np.max(np.abs(step)) < 1e-10:
+        if np.max(np.abs(step)) < 1e-8:
             break
+    else:
+        raise RuntimeError(f"no stable strengths for {pdf['league_code'].iloc[0]} {pdf['season_code'].iloc[0]} "
+                           f"after {iterations} steps")
     att, dfn = beta[2: 2 + k], beta[2 + k:]
     # identify the levels: attack and defence each sum to zero, absorbed by the base rate
     base = beta[0] + att.mean() - dfn.mean()

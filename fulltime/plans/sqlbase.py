@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from fulltime.plans.marts import LEAGUE_TABLES_SQL, TEAM_SEASONS_SQL
 from fulltime.plans.results import TEAM_ROWS_SQL
 from fulltime.plans.staging import STAGED_MATCHES_SQL
 
@@ -13,11 +12,3 @@ def over_staged(body: str) -> str:
 
 def over_team_rows(body: str) -> str:
     return f"WITH int_match_results AS ({TEAM_ROWS_SQL})\n{body}"
-
-
-def over_team_seasons(body: str) -> str:
-    return f"WITH mart_team_seasons AS ({TEAM_SEASONS_SQL})\n{body}"
-
-
-def over_league_tables(body: str) -> str:
-    return f"WITH mart_league_seasons AS ({LEAGUE_TABLES_SQL})\n{body}"

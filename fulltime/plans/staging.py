@@ -64,27 +64,33 @@ def played_filter() -> Column:
     )
 
 
-def newest_load_order() -> list[Column]:
+def newest_load_order(tie_on: list[str] | None = None) -> list[Column]:
     """Winner order among rows of one match: newest load, then later season.
 
     'all' (no start year) ranks lowest. The remaining keys only make the pick
     among otherwise tied rows (repeated lines of one load) repeatable from run
     to run, preferring filled values over NULLs. The sort only looks at them
-    when all earlier keys tie.
+    when all earlier keys tie. ``tie_on`` names the landing columns to compare
+    then, by default all of them; a report that reads few columns passes
+    ``RESULT_COLUMNS``, so that the scan reads no others for the sake of ties.
     """
     return [
         F.col("loaded_at").desc_nulls_first(),
         season_start_year("season_code").desc_nulls_last(),
         F.col("source_url").desc_nulls_last(),
-    ] + [F.col(c).asc_nulls_last() for c in _tiebreak_columns()]
+    ] + [F.col(c).asc_nulls_last() for c in (tie_on or _tiebreak_columns())]
+
+
+# full-time and half-time results
+RESULT_COLUMNS = ["fthg", "ftag", "ftr", "hthg", "htag", "htr"]
 
 
 def _tiebreak_columns() -> list[str]:
-    """Every landing column that can differ between rows of one match and load."""
+    """Every landing column that can differ between rows of one match and load, results first."""
     from fulltime.sources.schemas import KNOWN_SOURCE_COLUMNS
 
-    key_parts = {"date", "hometeam", "awayteam"}
-    return [c for c in KNOWN_SOURCE_COLUMNS if c not in key_parts] + ["_extra_columns"]
+    first = {"date", "hometeam", "awayteam", *RESULT_COLUMNS}
+    return RESULT_COLUMNS + [c for c in KNOWN_SOURCE_COLUMNS if c not in first] + ["_extra_columns"]
 
 
 def keyed_played_rows(raw: DataFrame) -> DataFrame:
@@ -92,9 +98,9 @@ def keyed_played_rows(raw: DataFrame) -> DataFrame:
     return raw.where(played_filter()).withColumn("match_id", match_key(raw))
 
 
-def kept_landing_rows(raw: DataFrame) -> DataFrame:
+def kept_landing_rows(raw: DataFrame, tie_on: list[str] | None = None) -> DataFrame:
     """For each staged match, the whole landing row it was kept from."""
-    return latest_per_key(keyed_played_rows(raw), ["match_id"], newest_load_order())
+    return latest_per_key(keyed_played_rows(raw), ["match_id"], newest_load_order(tie_on))
 
 
 def clean_columns(rows: DataFrame) -> DataFrame:
@@ -115,9 +121,9 @@ def clean_columns(rows: DataFrame) -> DataFrame:
     return rows.select([exprs[c].alias(c) for c in STAGED_COLUMNS])
 
 
-def stage_matches(raw: DataFrame) -> DataFrame:
+def stage_matches(raw: DataFrame, tie_on: list[str] | None = None) -> DataFrame:
     """Clean, date and deduplicate landing rows: one row per ``match_id``."""
-    return clean_columns(kept_landing_rows(raw))
+    return clean_columns(kept_landing_rows(raw, tie_on))
 
 
 def _staged_sql() -> str:

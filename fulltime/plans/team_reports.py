@@ -15,7 +15,7 @@ from fulltime.functions.sqltext import exact_round_sql as rr_sql
 from fulltime.functions.sqltext import season_start_sql
 from fulltime.operators.dedup import rank_within
 from fulltime.plans.marts import SEASON_KEYS, table_order
-from fulltime.plans.sqlbase import over_league_tables, over_team_rows, over_team_seasons
+from fulltime.plans.sqlbase import over_team_rows
 
 LS = ["league_code", "season_code"]
 
@@ -258,11 +258,11 @@ def top_scoring_teams(seasons: DataFrame, top: int = 3) -> DataFrame:
     return r.where(F.col("rank") <= top).select(*LS, "rank", "team", "goals_for", "played")
 
 
-TOP_SCORING_TEAMS_SQL = over_team_seasons("""
+TOP_SCORING_TEAMS_SQL = """
 SELECT league_code, season_code, CAST(rank AS INTEGER) AS rank, team, goals_for, played FROM (
   SELECT *, row_number() OVER (PARTITION BY league_code, season_code
       ORDER BY goals_for DESC NULLS LAST, team COLLATE "C") AS rank FROM mart_team_seasons) r
-WHERE rank <= 3""")
+WHERE rank <= 3"""
 
 
 def season_extremes(seasons: DataFrame) -> DataFrame:
@@ -285,7 +285,7 @@ def season_extremes(seasons: DataFrame) -> DataFrame:
     )
 
 
-SEASON_EXTREMES_SQL = over_team_seasons("""
+SEASON_EXTREMES_SQL = """
 SELECT l.league_code, l.season_code, a.team AS best_attack, a.goals_for, d.team AS best_defence, d.goals_against,
   w.team AS most_wins, w.wins
 FROM (SELECT DISTINCT league_code, season_code FROM mart_team_seasons) l
@@ -298,7 +298,7 @@ LEFT JOIN (SELECT league_code, season_code, team, goals_against, row_number() OV
   ON d.k = 1 AND d.league_code = l.league_code AND d.season_code = l.season_code
 LEFT JOIN (SELECT league_code, season_code, team, wins, row_number() OVER (PARTITION BY league_code,
     season_code ORDER BY wins DESC, team COLLATE "C") AS k FROM mart_team_seasons WHERE wins IS NOT NULL) w
-  ON w.k = 1 AND w.league_code = l.league_code AND w.season_code = l.season_code""")
+  ON w.k = 1 AND w.league_code = l.league_code AND w.season_code = l.season_code"""
 
 
 def champions(tables: DataFrame) -> DataFrame:
@@ -317,12 +317,12 @@ def champions(tables: DataFrame) -> DataFrame:
     )
 
 
-CHAMPIONS_SQL = over_league_tables("""
+CHAMPIONS_SQL = """
 SELECT c.league_code, c.season_code, c.team, c.total_points, c.played, r.team AS runner_up,
   c.total_points - r.total_points AS margin
 FROM mart_league_seasons c LEFT JOIN mart_league_seasons r
   ON r.league_code = c.league_code AND r.season_code = c.season_code AND r.position = 2
-WHERE c.position = 1""")
+WHERE c.position = 1"""
 
 
 def team_history(tables: DataFrame) -> DataFrame:
@@ -343,14 +343,14 @@ def team_history(tables: DataFrame) -> DataFrame:
     )
 
 
-TEAM_HISTORY_SQL = over_league_tables("""
+TEAM_HISTORY_SQL = """
 SELECT team, count(*) AS team_seasons, count(DISTINCT league_code) AS leagues,
   CAST(sum(played) AS BIGINT) AS played, CAST(sum(wins) AS BIGINT) AS wins, CAST(sum(draws) AS BIGINT) AS draws,
   CAST(sum(losses) AS BIGINT) AS losses, CAST(sum(total_points) AS BIGINT) AS points,
   CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against,
   count(*) FILTER (WHERE position = 1) AS titles, min(season_start_date) AS first_date,
   max(season_end_date) AS last_date
-FROM mart_league_seasons GROUP BY team""")
+FROM mart_league_seasons GROUP BY team"""
 
 
 def season_over_season(tables: DataFrame) -> DataFrame:
@@ -380,14 +380,14 @@ def season_over_season(tables: DataFrame) -> DataFrame:
     )
 
 
-SEASON_OVER_SEASON_SQL = over_league_tables(f"""
+SEASON_OVER_SEASON_SQL = f"""
 , t AS (SELECT *, {season_start_sql("season_code")} AS y FROM mart_league_seasons)
 SELECT c.team, c.league_code, c.season_code, p.season_code AS previous_season, c.total_points,
   p.total_points AS previous_points, c.total_points - p.total_points AS points_change,
   c.goal_difference - p.goal_difference AS goal_difference_change, c.position,
   p.position AS previous_position, p.position - c.position AS position_change
 FROM t c JOIN t p ON p.team = c.team AND p.league_code = c.league_code AND p.y = c.y - 1
-WHERE c.y IS NOT NULL""")
+WHERE c.y IS NOT NULL"""
 
 
 def promotions_relegations(seasons: DataFrame, league_codes: DataFrame) -> DataFrame:
@@ -413,7 +413,7 @@ def promotions_relegations(seasons: DataFrame, league_codes: DataFrame) -> DataF
     )
 
 
-PROMOTIONS_RELEGATIONS_SQL = over_team_seasons(f"""
+PROMOTIONS_RELEGATIONS_SQL = f"""
 , t AS (SELECT s.team, l.country, s.league_code, CAST(l.tier AS INTEGER) AS tier, s.season_code,
           {season_start_sql("s.season_code")} AS y
         FROM mart_team_seasons s JOIN league_codes l ON l.league_code = s.league_code)
@@ -421,7 +421,7 @@ SELECT a.team, a.country, a.season_code AS from_season, b.season_code AS to_seas
   a.league_code AS from_league, b.league_code AS to_league, a.tier AS from_tier, b.tier AS to_tier,
   CASE WHEN b.tier < a.tier THEN 'promoted' ELSE 'relegated' END AS movement
 FROM t a JOIN t b ON b.team = a.team AND b.country = a.country AND b.y = a.y + 1
-WHERE a.y IS NOT NULL AND a.tier <> b.tier""")
+WHERE a.y IS NOT NULL AND a.tier <> b.tier"""
 
 
 def league_tables_named(tables: DataFrame, league_codes: DataFrame) -> DataFrame:
@@ -433,10 +433,10 @@ def league_tables_named(tables: DataFrame, league_codes: DataFrame) -> DataFrame
     )
 
 
-LEAGUE_TABLES_NAMED_SQL = over_league_tables("""
+LEAGUE_TABLES_NAMED_SQL = """
 SELECT t.league_code, t.season_code, t.team, t.position, t.teams_in_league, t.played, t.total_points,
   t.goal_difference, t.zone, l.league_name, l.country, CAST(l.tier AS INTEGER) AS tier
-FROM mart_league_seasons t LEFT JOIN league_codes l ON l.league_code = t.league_code""")
+FROM mart_league_seasons t LEFT JOIN league_codes l ON l.league_code = t.league_code"""
 
 
 def venue_tables(team_rows: DataFrame) -> DataFrame:
@@ -476,12 +476,12 @@ def competitive_balance(seasons: DataFrame) -> DataFrame:
     """How even each league season was.
 
     Over its teams: the mean and population standard deviation of points per
-    game and of win share, and the Noll-Scully ratio: the win-share deviation
+    game and of win share (a draw is half a win), and the Noll-Scully ratio: the win-share deviation
     divided by the deviation a league of equal teams would show by chance,
     0.5 / sqrt(mean matches per team). 1 means as even as coin flips.
     """
     ppg = F.col("total_points") / F.col("played")
-    win = F.col("wins") / F.col("played")
+    win = (F.col("wins") + F.col("draws") / 2) / F.col("played")
     g = seasons.groupBy(*LS).agg(
         F.count(F.lit(1)).alias("teams"),
         F.avg(ppg).alias("mean_points_per_game"),
@@ -496,10 +496,10 @@ def competitive_balance(seasons: DataFrame) -> DataFrame:
     )
 
 
-COMPETITIVE_BALANCE_SQL = over_team_seasons("""
+COMPETITIVE_BALANCE_SQL = """
 SELECT league_code, season_code, count(*) AS teams,
   avg(CAST(total_points AS DOUBLE) / played) AS mean_points_per_game,
   stddev_pop(CAST(total_points AS DOUBLE) / played) AS sd_points_per_game,
-  stddev_pop(CAST(wins AS DOUBLE) / played) AS sd_win_share,
-  stddev_pop(CAST(wins AS DOUBLE) / played) / (0.5 / sqrt(avg(played))) AS noll_scully
-FROM mart_team_seasons GROUP BY 1, 2""")
+  stddev_pop((wins + draws / 2.0) / played) AS sd_win_share,
+  stddev_pop((wins + draws / 2.0) / played) / (0.5 / sqrt(avg(played))) AS noll_scully
+FROM mart_team_seasons GROUP BY 1, 2"""

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from fulltime.operators.dedup import latest_per_key
 from fulltime.plans.staging import clean_columns, keyed_played_rows, newest_load_order
 from fulltime.sources.schemas import LANDING_SCHEMA
+from fulltime.sources.sinks import write_once
 
 DEFAULT_BUCKETS = 64
 
@@ -69,7 +70,9 @@ def merge_rows(spark: SparkSession, raw: DataFrame, store_dir: str, scratch_dir:
     The touched buckets are recomputed from their stored rows plus the new
     rows, written to ``scratch_dir`` (Spark cannot overwrite a table it is
     reading), and then swapped into the store with dynamic partition
-    overwrite.
+    overwrite. A merge that stopped inside the swap is repeated with the same
+    ``scratch_dir``: it then swaps in the buckets written before, whatever the
+    store has lost.
     """
     new = load_winners(raw, buckets).select(store_columns())
     touched = new.select("key_bucket").distinct()
@@ -79,8 +82,7 @@ def merge_rows(spark: SparkSession, raw: DataFrame, store_dir: str, scratch_dir:
     old = stored.join(touched, "key_bucket", "left_semi").select(store_columns())
     merged = latest_per_key(old.unionByName(new), ["match_id", "loaded_at"], newest_load_order())
     # one file per touched bucket: cluster by the bucket before the partitioned write
-    (merged.select(store_columns()).repartition("key_bucket")
-     .write.mode("overwrite").partitionBy("key_bucket").parquet(scratch_dir))
+    write_once(merged.select(store_columns()).repartition("key_bucket"), scratch_dir, "key_bucket")
     replacement = read_store(spark, scratch_dir).select(store_columns())
     (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket").parquet(store_dir))

@@ -31,7 +31,7 @@ def write_file_loads(rows_by_file: DataFrame, landing_dir: str) -> None:
 
 
 def completed(spark: SparkSession, progress_dir: str, run_at) -> DataFrame:
-    from fulltime.streaming.landing_streams import path_exists
+    from fulltime.sources.sinks import path_exists
 
     if not path_exists(spark, progress_dir):
         return spark.createDataFrame([], PROGRESS_SCHEMA)

@@ -28,6 +28,17 @@ def write_table(df: DataFrame, warehouse: str, name: str, run_id: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_once(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a step's table unless it is complete: a replayed step goes on with what it decided first."""
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
 def append_rows(df: DataFrame, table_dir: str) -> None:
     """Append to a table folder; existing files are never touched or merged."""
     df.write.mode("append").parquet(table_dir)

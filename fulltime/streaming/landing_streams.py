@@ -28,12 +28,7 @@ from fulltime.plans import marts, results
 from fulltime.plans.staging import clean_columns, keyed_played_rows, newest_load_order
 from fulltime.sources import csv_ingest, match_store
 from fulltime.sources.schemas import LANDING_SCHEMA
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from fulltime.sources.sinks import path_exists, write_once
 
 
 def landing_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -105,13 +100,12 @@ def stream_league_table(spark: SparkSession, source_dir: str, state_dir: str,
         now = match_store.kept_rows(
             match_store.read_store(spark, store).join(buckets_hit, "key_bucket", "left_semi").join(ids, "match_id", "left_semi")
         ).drop("key_bucket")
-        have_kept = path_exists(spark, kept_dir)
         cols = [f.name for f in KEPT_SCHEMA.fields]
         kept = (spark.read.schema(KEPT_SCHEMA).parquet(kept_dir).where(F.col("match_id").isNotNull())
                 if path_exists(spark, kept_dir) else None)
         before = kept.join(ids, "match_id", "left_semi") if kept is not None else now.limit(0)
         # pinned: kept is overwritten below, and touched must still name the old seasons
-        before.select(*LS).unionByName(now.select(*LS)).distinct().write.parquet(f"{scratch}/touched")
+        write_once(before.select(*LS).unionByName(now.select(*LS)).distinct(), f"{scratch}/touched")
         touched = spark.read.schema("league_code string, season_code string").parquet(f"{scratch}/touched")
         if kept is not None:
             others = kept.join(touched, LS, "left_semi").join(ids, "match_id", "left_anti").select(cols)
@@ -124,8 +118,7 @@ def stream_league_table(spark: SparkSession, source_dir: str, state_dir: str,
         markers = emptied.select([F.col(c) if c in LS else F.lit(None).cast(KEPT_SCHEMA[c].dataType).alias(c)
                                   for c in cols])
         # one file per league season partition
-        (new_kept.unionByName(markers).repartition(*LS).write.mode("overwrite").partitionBy(*LS)
-         .parquet(f"{scratch}/kept"))
+        write_once(new_kept.unionByName(markers).repartition(*LS), f"{scratch}/kept", *LS)
         staged_kept = spark.read.schema(KEPT_SCHEMA).parquet(f"{scratch}/kept")
         (staged_kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LS)
          .parquet(kept_dir))
@@ -139,8 +132,7 @@ def stream_league_table(spark: SparkSession, source_dir: str, state_dir: str,
             kept_tables = (spark.read.schema(tables.schema).parquet(tables_dir)
                            .join(leagues, "league_code", "left_semi").join(touched, LS, "left_anti"))
             tables = kept_tables.select(tables.columns).unionByName(tables)
-        tables.repartition("league_code").write.mode("overwrite").partitionBy("league_code").parquet(
-            f"{scratch}/tables")
+        write_once(tables.repartition("league_code"), f"{scratch}/tables", "league_code")
         (spark.read.schema(tables.schema).parquet(f"{scratch}/tables").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("league_code").parquet(tables_dir))
 

@@ -8,11 +8,20 @@ import os
 
 import duckdb
 
+from fulltime import jobs
+
 TABLES = ("raw_matches_flat", "match_files", "league_codes")
 
 
-def duck(root: str, sql: str):
+# reports over these marts are compared on the marts that the models build
+MARTS = {"mart_team_seasons": "team_seasons", "mart_league_seasons": "league_tables"}
+
+
+def duck(root: str, sql: str, spark=None):
     con = duckdb.connect()
+    for view, job in MARTS.items():
+        if view in sql:
+            con.register(view, getattr(jobs, job)(spark, root).toArrow())
     for t in TABLES:
         p = os.path.join(root, f"{t}.parquet")
         if os.path.exists(p):
@@ -49,7 +58,7 @@ def rows_of(df, columns):
 
 
 def assert_same(df, root: str, sql: str, columns=None):
-    cols, expected = duck(root, sql)
+    cols, expected = duck(root, sql, df.sparkSession)
     columns = columns or df.columns
     assert set(columns) <= set(cols), f"oracle lacks {set(columns) - set(cols)}"
     idx = [cols.index(c) for c in columns]

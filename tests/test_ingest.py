@@ -191,3 +191,16 @@ def test_aliases_land_extra_league_names(spark, odd_files):
                                                "ph": "2.5"}
     plain = ci.ingest_match_files(odd_files, RUN_AT).where("league_code = 'ARG'").first()
     assert plain["hometeam"] is None
+
+
+def test_stray_quotes_repeated_names_and_unreadable_numbers(spark):
+    # made up for the test
+    text = (b'Div,Date,HomeTeam,AwayTeam,FTHG,X.7,X,X\nE0,14/08/93,O"Brien,Birch,1,a,b,c\n'
+            b'E0,15/08/93,Alder,Birch,3d,,,\nE0,16/08/93,Elm,Birch,2,,,\n\n')
+    files = spark.createDataFrame([("d/mmz4281/9394/E0.csv", dt.datetime(2026, 1, 6), len(text), bytearray(text))],
+                                  MATCH_FILES_SCHEMA)
+    rows = sorted(ci.ingest_match_files(files, RUN_AT).collect(), key=lambda r: r["date"])
+    assert [(r["hometeam"], r["fthg"]) for r in rows] == [('O"Brien', 1), ("Alder", None), ("Elm", 2)]
+    assert json.loads(rows[0]["_extra_columns"]) == {"x.7": "a", "x": "b", "x.15": "c"}
+    assert json.loads(rows[1]["_extra_columns"]) == {"fthg": "3d"}
+    assert [(r["line_number"], r["reason"]) for r in ci.ingest_rejects(files).collect()] == [(5, "blank")]

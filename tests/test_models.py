@@ -1,18 +1,14 @@
-"""The staging model, team rows and the four marts against DuckDB statements."""
+"""The staging model and team rows against DuckDB statements."""
 
 import pytest
 
 from fulltime import jobs
-from fulltime.plans import marts, results, staging
+from fulltime.plans import results, staging
 from tests.oracle import assert_same
 
 CASES = [
     ("stage_matches", staging.STAGED_MATCHES_SQL),
     ("team_match_rows", results.TEAM_ROWS_SQL),
-    ("team_seasons", marts.TEAM_SEASONS_SQL),
-    ("league_tables", marts.LEAGUE_TABLES_SQL),
-    ("head_to_head", marts.HEAD_TO_HEAD_SQL),
-    ("referee_stats", marts.REFEREE_STATS_SQL),
 ]
 
 

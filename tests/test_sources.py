@@ -31,3 +31,11 @@ def test_folder_listing_ingests_like_the_table(spark, odd, tmp_path):
     a = csv_ingest.ingest_match_files(listed, "2026-02-01 00:00:00").collect()
     b = csv_ingest.ingest_match_files(read_match_files(spark, odd), "2026-02-01 00:00:00").collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+def test_reports_scan_only_the_columns_they_need(spark, sf001):
+    from fulltime import jobs
+
+    plan = jobs.home_advantage(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    read = plan.split("ReadSchema: struct<")[1].split(">")[0].split(",")
+    assert len(read) <= 14 and not any("_extra_columns" in c for c in read)

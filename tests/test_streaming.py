@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from fulltime.plans import marts, results, staging
 from fulltime.streaming import landing_streams as ls
 from tests.test_golden import landing
@@ -74,3 +77,31 @@ def test_score_alerts_over_the_whole_table_match_sql(spark, odd):
     if alerts.count() == 0:
         _pytest.skip("no corrections in this table")
     assert_same(alerts, odd, ls.SCORE_ALERTS_SQL)
+
+
+@pytest.mark.parametrize("write", [2, 3, 5, 6])
+def test_league_table_after_a_stop_inside_a_batch(spark, tmp_path, monkeypatch, write):
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    os.makedirs(source)
+    first = [dict(date="14/08/1993", hometeam="A", awayteam="B", fthg=1, ftag=0, ftr="H", season_code="9394",
+                  loaded_at=T1)]
+    second = [dict(date="14/08/1993", hometeam="A", awayteam="B", fthg=0, ftag=2, ftr="A", season_code="9495",
+                   loaded_at=T2)]
+    _arrive(spark, first, source, "a", 1_700_000_000)
+    ls.stream_league_table(spark, source, state, 1)
+    _arrive(spark, second, source, "b", 1_700_000_100)
+    done, parquet = [], DataFrameWriter.parquet
+
+    def stop_after(self, path, *args, **kwargs):
+        parquet(self, path, *args, **kwargs)
+        done.append(path)
+        if len(done) == write:
+            raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stop_after)
+        with pytest.raises(Exception, match="stopped by the test"):
+            ls.stream_league_table(spark, source, state, 1)
+    out = ls.stream_league_table(spark, source, state, 1)
+    expected = _tables(spark, first + second)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
