@@ -381,7 +381,7 @@ def season_over_season(tables: DataFrame) -> DataFrame:
 
 
 SEASON_OVER_SEASON_SQL = f"""
-, t AS (SELECT *, {season_start_sql("season_code")} AS y FROM mart_league_seasons)
+WITH t AS (SELECT *, {season_start_sql("season_code")} AS y FROM mart_league_seasons)
 SELECT c.team, c.league_code, c.season_code, p.season_code AS previous_season, c.total_points,
   p.total_points AS previous_points, c.total_points - p.total_points AS points_change,
   c.goal_difference - p.goal_difference AS goal_difference_change, c.position,
@@ -414,7 +414,7 @@ def promotions_relegations(seasons: DataFrame, league_codes: DataFrame) -> DataF
 
 
 PROMOTIONS_RELEGATIONS_SQL = f"""
-, t AS (SELECT s.team, l.country, s.league_code, CAST(l.tier AS INTEGER) AS tier, s.season_code,
+WITH t AS (SELECT s.team, l.country, s.league_code, CAST(l.tier AS INTEGER) AS tier, s.season_code,
           {season_start_sql("s.season_code")} AS y
         FROM mart_team_seasons s JOIN league_codes l ON l.league_code = s.league_code)
 SELECT a.team, a.country, a.season_code AS from_season, b.season_code AS to_season,
