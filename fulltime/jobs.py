@@ -455,13 +455,16 @@ def match_file_status(spark: SparkSession, root: str) -> DataFrame:
     return csv_ingest.match_file_status(_files(spark, root), manifest)
 
 
-def ingest_to_marts(spark: SparkSession, root: str, run_at=None) -> DataFrame:
-    """Land the drop of CSV files, rebuild every model over the whole landing table, check and publish."""
+def ingest_to_marts(spark: SparkSession, root: str, run_at=None, warehouse: str | None = None) -> DataFrame:
+    """Land the drop of CSV files, rebuild every model over the whole landing table, check and publish.
+
+    Runs that name the same ``warehouse`` folder add to one landing table; by default a run has its own.
+    """
     from fulltime.plans import build
     from fulltime.session import work_dir
     from fulltime.sources.sinks import new_run_id
 
-    base = f"{work_dir(spark)}/ingest_to_marts/{new_run_id()}"
+    base = warehouse or f"{work_dir(spark)}/ingest_to_marts/{new_run_id()}"
     return build.ingest_to_marts(
         spark, _files(spark, root), read_landing(spark, root),
         f"{base}/raw_matches_flat_appended", f"{base}/warehouse", run_at,
@@ -560,3 +563,57 @@ def competitive_balance(spark: SparkSession, root: str) -> DataFrame:
     from fulltime.plans import team_reports
 
     return team_reports.competitive_balance(_team_seasons(spark, root))
+
+
+def team_elo_by_league(spark: SparkSession, root: str) -> DataFrame:
+    """Elo ratings per league season, restarted with carry-over."""
+    from fulltime.plans import ratings
+
+    return ratings.team_elo_by_league(_staged(spark, root))
+
+
+# --- recovered matches and forecasts -------------------------------------------------
+
+def recovered_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every real match, however written; rows that give none are written to ``left_out_rows`` with the reason."""
+    from fulltime.plans import recovered
+    from fulltime.session import work_dir
+    from fulltime.sources.sinks import new_run_id, write_table
+
+    raw = read_landing(spark, root)
+    write_table(recovered.left_out_rows(raw), f"{work_dir(spark)}/recovered_matches", "left_out_rows", new_run_id())
+    return recovered.recovered_matches(raw)
+
+
+def drop_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What the listed files would add, change or lose per league season, before they are loaded."""
+    from fulltime.operators.materialize import materialize
+    from fulltime.plans import recovered
+
+    # written once: the parsed values are read by many expressions of the comparison
+    drop = materialize(ingest_match_files(spark, root), "drop")
+    return recovered.drop_preview(drop, read_landing(spark, root))
+
+
+def match_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Win, draw and loss forecasts of recent matches from earlier results."""
+    from fulltime.plans import forecasts, recovered
+
+    return forecasts.match_forecasts(recovered.recovered_matches(read_landing(spark, root)))
+
+
+def season_outlook(spark: SparkSession, root: str, season: str = "2526") -> DataFrame:
+    """Expected points and chances of title and relegation in a running season."""
+    from fulltime.plans import forecasts, recovered
+
+    return forecasts.season_outlook(recovered.recovered_matches(read_landing(spark, root)), season)
+
+
+def replay_load_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load every run in turn into a lasting landing table, rebuilding all models after each."""
+    from fulltime.plans import replay
+    from fulltime.session import work_dir
+    from fulltime.sources.sinks import new_run_id
+
+    return replay.replay_load_runs(
+        spark, read_landing(spark, root), warehouse or f"{work_dir(spark)}/replay_load_runs/{new_run_id()}")

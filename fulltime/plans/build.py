@@ -8,12 +8,15 @@ five tables are published together once the last one is written.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fulltime.operators.materialize import materialize
 from fulltime.plans import marts, quality, results, staging
 from fulltime.sources import csv_ingest, sinks
+from fulltime.sources.schemas import LANDING_SCHEMA
+
+LANDING = "raw_matches_flat"
 
 MODEL_ORDER = [
     ("stg_matches", "view"),
@@ -28,36 +31,43 @@ MODEL_ORDER = [
 def build_models(spark: SparkSession, raw: DataFrame, warehouse: str, run_id: str | None = None):
     """Build all models from landing rows; returns (per-model rows, published frames)."""
     run_id = run_id or sinks.new_run_id()
-    staged = staging.stage_matches(raw)
-    # staging feeds three models in this build; keep it rather than recompute it
-    staged.persist(StorageLevel.MEMORY_AND_DISK)
-    staged.createOrReplaceTempView("stg_matches")
+    view = staging.stage_matches(raw)
+    # three models and the checks read the staged matches: stage once, on shared storage
+    staged = materialize(view, "stg_matches")
+    frames = {"stg_matches": staged}
     written: dict[str, str] = {}
-    try:
-        written["int_match_results"] = sinks.write_table(
-            results.team_match_rows(staged), warehouse, "int_match_results", run_id)
-        team_rows = spark.read.parquet(written["int_match_results"])
-        written["mart_team_seasons"] = sinks.write_table(
-            marts.team_seasons(team_rows), warehouse, "mart_team_seasons", run_id)
-        seasons = spark.read.parquet(written["mart_team_seasons"])
-        written["mart_league_seasons"] = sinks.write_table(
-            marts.league_tables(seasons), warehouse, "mart_league_seasons", run_id)
-        written["mart_head_to_head"] = sinks.write_table(
-            marts.head_to_head(staged), warehouse, "mart_head_to_head", run_id)
-        written["mart_referee_stats"] = sinks.write_table(
-            marts.referee_stats(staged), warehouse, "mart_referee_stats", run_id)
-        frames = {name: spark.read.parquet(path) for name, path in written.items()}
-        frames["stg_matches"] = staged
-        entries = []
-        for name, kind in MODEL_ORDER:
-            rows = frames[name].count()
-            entries.append((name, kind, written.get(name, "view"), rows))
-        sinks.publish(spark, warehouse, entries, run_id)
-    finally:
-        staged.unpersist()
+
+    def write(name: str, model: DataFrame) -> None:
+        written[name] = sinks.write_table(model, warehouse, name, run_id)
+        frames[name] = spark.read.parquet(written[name])
+
+    write("int_match_results", results.team_match_rows(staged))
+    write("mart_team_seasons", marts.team_seasons(frames["int_match_results"]))
+    write("mart_league_seasons", marts.league_tables(frames["mart_team_seasons"]))
+    write("mart_head_to_head", marts.head_to_head(staged))
+    write("mart_referee_stats", marts.referee_stats(staged))
+    entries = [(name, kind, written.get(name, "view"), frames[name].count()) for name, kind in MODEL_ORDER]
+    view.createOrReplaceTempView("stg_matches")
+    sinks.publish(spark, warehouse, entries, run_id)
     return entries, frames
 
 
+def read_stored_landing(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The landing table that runs have added to in this warehouse."""
+    return spark.read.schema(LANDING_SCHEMA).parquet(f"{warehouse}/{LANDING}").select(LANDING_SCHEMA.names)
+
+
+def open_models(spark: SparkSession, warehouse: str) -> list[str]:
+    """Make a warehouse's landing table and newest models readable by name in this session."""
+    landing = read_stored_landing(spark, warehouse)
+    landing.createOrReplaceTempView(LANDING)
+    staging.stage_matches(landing).createOrReplaceTempView("stg_matches")
+    published = sinks.latest_publication(spark, warehouse).where("kind = 'table'").collect()  # a row per model
+    for model in published:
+        spark.read.parquet(model["path"]).createOrReplaceTempView(model["model"])
+    return [LANDING, "stg_matches", *(m["model"] for m in published)]
+
+
 def build_all_marts(spark: SparkSession, raw: DataFrame, warehouse: str) -> DataFrame:
     """Rebuild every model from the landing rows; one row per published model."""
     entries, _ = build_models(spark, raw, warehouse)
@@ -80,6 +90,8 @@ def ingest_to_marts(spark: SparkSession, files: DataFrame, landing: DataFrame, l
 
     Returns the published league tables over the combined landing rows.
     """
+    if sinks.path_exists(spark, landing_dir):
+        run_at = run_at or next_run_at(files, landing.unionByName(spark.read.parquet(landing_dir)))
     run_at = run_at or next_run_at(files, landing)
     sinks.append_rows(csv_ingest.ingest_match_files(files, run_at), landing_dir)
     combined = landing.unionByName(spark.read.parquet(landing_dir).select(landing.columns))

@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fulltime.functions.columns import season_start_year
 from fulltime.operators.graph import component_sizes, connected_components
 
 LS = ["league_code", "season_code"]
@@ -95,6 +96,63 @@ def elo_ratings(staged: DataFrame, partitions: int | None = None) -> DataFrame:
     return ordered.mapInPandas(_elo_stream, ELO_SCHEMA)
 
 
+CARRIED_OVER = 0.75  # share of a rating's distance from the start that survives into the next season
+SEASON_ELO_SCHEMA = ("league_code string, season_code string, team string, start_rating double, end_rating double, "
+                     "matches long, strength_rank long")
+
+
+def _season_elo_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ratings season by season, from matches sorted by league and season; holds one league's ratings."""
+    league = season = None
+    last: dict[str, float] = {}  # last rating of every team of the league
+    start: dict[str, float] = {}  # the season's teams
+    played: dict[str, int] = {}
+    score = {"H": 1.0, "D": 0.5, "A": 0.0}
+
+    def finished() -> pd.DataFrame:
+        teams = list(start)
+        end = np.array([last[t] for t in teams])
+        stronger = len(end) - np.searchsorted(np.sort(end), end + 1e-6, side="right")
+        return pd.DataFrame({
+            "league_code": league, "season_code": season, "team": teams, "start_rating": list(start.values()),
+            "end_rating": end, "matches": [played[t] for t in teams], "strength_rank": stronger + 1,
+        })
+
+    for b in batches:
+        for code, year, home, away, res in zip(b["league_code"], b["season_code"], b["home_team"], b["away_team"],
+                                               b["result_ft"]):
+            if (code, year) != (league, season):
+                if start:
+                    yield finished()
+                if code != league:
+                    last = {}
+                league, season, start, played = code, year, {}, {}
+            for t in {home, away}:
+                if t not in start:
+                    start[t] = last[t] = ELO_START + CARRIED_OVER * (last.get(t, ELO_START) - ELO_START)
+                played[t] = played.get(t, 0) + 1
+            expected = 1.0 / (1.0 + 10.0 ** ((last[away] - last[home] - ELO_HOME) / ELO_SCALE))
+            delta = ELO_K * (score[res] - expected)
+            last[home] += delta
+            last[away] -= delta
+    if start:
+        yield finished()
+
+
+def team_elo_by_league(staged: DataFrame) -> DataFrame:
+    """Elo ratings of every league season, each league by itself, with carry-over between seasons.
+
+    A league's matches depend on each other in order, so a league is one sorted stream through one
+    task, which holds ratings only; leagues run side by side.
+    """
+    m = staged.where(F.col("match_date").isNotNull() & F.col("result_ft").isin("H", "D", "A")).select(
+        "league_code", "season_code", "match_date", "match_id", "home_team", "away_team", "result_ft",
+        season_start_year("season_code").alias("start_year"))
+    ordered = m.repartition("league_code").sortWithinPartitions(
+        "league_code", F.col("start_year").asc_nulls_first(), "season_code", "match_date", "match_id")
+    return ordered.mapInPandas(_season_elo_stream, SEASON_ELO_SCHEMA)
+
+
 def pair_totals(staged: DataFrame) -> DataFrame:
     """Per league season and (home, away) pairing: matches and goal sums."""
     m = staged.where(F.col("home_goals_ft").isNotNull() & F.col("away_goals_ft").isNotNull())
