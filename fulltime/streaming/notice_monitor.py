@@ -11,6 +11,8 @@ batch, so a batch that runs again after a stop replaces its own share.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ COUNTS_SCHEMA = ("window_start timestamp_ntz, league_code string, source_url str
                  "batch_id long")
 PROGRESS_SCHEMA = ("last_arrival timestamp_ntz, newest_before timestamp_ntz, newest timestamp_ntz, "
                    "horizon timestamp_ntz, batch_id long")
-HOUR = F.expr("INTERVAL 1 HOUR")
+HOUR = dt.timedelta(hours=1)
 WINDOW_KEYS = ["window_start", "league_code"]
 
 
@@ -65,7 +67,7 @@ def _count_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     from_earlier = F.when(F.col("arrived_at") > at(last), at(newest)).otherwise(at(newest_before))
     seen = newest_before_arrival(batch).withColumn("newest_before", F.greatest("newest_before", from_earlier))
     start = F.date_trunc("hour", "loaded_at").cast("timestamp_ntz")
-    late = F.coalesce(start + HOUR <= F.col("newest_before") - HOUR, F.lit(False))
+    late = F.coalesce(start + F.lit(HOUR) <= F.col("newest_before") - F.lit(HOUR), F.lit(False))
     _write_share(
         seen.groupBy(start.alias("window_start"), "league_code", "source_url", late.alias("late")).agg(
             F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")), batch_id, counts_dir)
@@ -73,9 +75,9 @@ def _count_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     end = seen.agg(F.max("arrived_at").alias("last_arrival"),
                    F.max_by("newest_before", "arrived_at").alias("newest_before"),
                    F.greatest(F.max("loaded_at"), at(newest)).alias("newest"))
-    end = end.withColumn("horizon", F.col("newest_before") - HOUR).first()
+    end = end.withColumn("horizon", F.col("newest_before") - F.lit(HOUR)).first()
     if end["horizon"] is not None:
-        closes = F.col("window_start") + HOUR
+        closes = F.col("window_start") + F.lit(HOUR)
         now_closed = (closes <= at(end["horizon"])) & (F.lit(horizon is None) | (closes > at(horizon)))
         counts = spark.read.schema(COUNTS_SCHEMA).parquet(counts_dir).where(F.col("batch_id") <= batch_id)
         _write_share(_windows(counts.where(now_closed & ~F.col("late"))).drop("late_rows", "late_files"),
@@ -91,7 +93,7 @@ def _windows(counts: DataFrame) -> DataFrame:
         F.count_distinct(F.when(~late, F.col("source_url"))).alias("files"),
         F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0)).alias("late_rows"),
         F.count_distinct(F.when(late, F.col("source_url"))).alias("late_files"),
-    ).select("window_start", (F.col("window_start") + HOUR).alias("window_end"), "league_code",
+    ).select("window_start", (F.col("window_start") + F.lit(HOUR)).alias("window_end"), "league_code",
              "rows", "files", "late_rows", "late_files")
 
 
