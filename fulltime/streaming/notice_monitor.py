@@ -117,3 +117,19 @@ def monitor_load_notices(spark: SparkSession, source_dir: str, state_dir: str,
     if not path_exists(spark, f"{state_dir}/counts"):
         return _windows(spark.createDataFrame([], COUNTS_SCHEMA))
     return _windows(spark.read.schema(COUNTS_SCHEMA).parquet(f"{state_dir}/counts"))
+
+
+# DuckDB statement of the counts once every notice has arrived.
+NOTICE_COUNTS_SQL = """
+WITH seen AS (
+  SELECT *, date_trunc('hour', loaded_at) AS window_start,
+    (SELECT max(loaded_at) FROM load_notices b WHERE b.arrived_at < a.arrived_at) AS newest_before
+  FROM load_notices a),
+marked AS (
+  SELECT *, coalesce(window_start + INTERVAL 1 HOUR <= newest_before - INTERVAL 1 HOUR, false) AS late FROM seen)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, league_code,
+  CAST(coalesce(sum(rows) FILTER (WHERE NOT late), 0) AS BIGINT) AS rows,
+  count(DISTINCT source_url) FILTER (WHERE NOT late) AS files,
+  CAST(coalesce(sum(rows) FILTER (WHERE late), 0) AS BIGINT) AS late_rows,
+  count(DISTINCT source_url) FILTER (WHERE late) AS late_files
+FROM marked GROUP BY window_start, league_code"""

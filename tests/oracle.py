@@ -10,7 +10,7 @@ import duckdb
 
 from fulltime import jobs
 
-TABLES = ("raw_matches_flat", "match_files", "league_codes")
+TABLES = ("raw_matches_flat", "match_files", "league_codes", "load_notices")
 
 
 # reports over these marts are compared on the marts that the models build

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from fulltime import jobs
 from fulltime.plans import build
-from fulltime.streaming.notice_monitor import NOTICE_SCHEMA, monitor_load_notices
+from fulltime.streaming.notice_monitor import NOTICE_COUNTS_SQL, NOTICE_SCHEMA, monitor_load_notices
+from tests.oracle import assert_same
 
 
 def test_replay_ends_with_the_whole_landing_table(spark, sf001, tmp_path):
@@ -46,3 +47,9 @@ def test_notices_are_late_by_arrival_however_batches_are_cut(spark, tmp_path):
         if size < len(rows):
             closed = spark.read.parquet(f"{state}/closed").select(F.hour("window_start"), "rows", "files").collect()
             assert [tuple(r) for r in closed] == [(1, 6, 2)]
+
+
+def test_notice_counts_match_sql(spark, sf001, tmp_path):
+    notices = spark.read.parquet(f"{sf001}/load_notices.parquet")
+    notices.orderBy("arrived_at").coalesce(1).write.parquet(str(tmp_path / "notices"))
+    assert_same(monitor_load_notices(spark, str(tmp_path / "notices"), str(tmp_path / "state")), sf001, NOTICE_COUNTS_SQL)
