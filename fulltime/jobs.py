@@ -31,34 +31,43 @@ def _team_seasons(spark: SparkSession, root: str) -> DataFrame:
     return marts.team_seasons(_team_rows(spark, root))
 
 
+def _published(model: DataFrame, name: str, warehouse: str | None) -> DataFrame:
+    from fulltime.session import work_dir
+    from fulltime.sources.sinks import publish_table
+
+    return publish_table(model, warehouse or f"{work_dir(model.sparkSession)}/warehouse", name)
+
+
 def stage_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Staged matches: one row per match, the newest load winning."""
-    return _whole_staged(spark, root)
+    """Staged matches, one row per match with the newest load winning; published as the view ``stg_matches``."""
+    staged = _whole_staged(spark, root)
+    staged.createOrReplaceTempView("stg_matches")
+    return staged
 
 
-def team_match_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Two team rows per staged match."""
-    return results.team_match_rows(_whole_staged(spark, root))
+def team_match_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Two team rows per staged match, written as the table ``int_match_results``."""
+    return _published(results.team_match_rows(_whole_staged(spark, root)), "int_match_results", warehouse)
 
 
-def team_seasons(spark: SparkSession, root: str) -> DataFrame:
-    """Season summary per team, league and season."""
-    return _team_seasons(spark, root)
+def team_seasons(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Season summary per team, league and season, written as the table ``mart_team_seasons``."""
+    return _published(_team_seasons(spark, root), "mart_team_seasons", warehouse)
 
 
-def league_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Final league table of every league season."""
-    return marts.league_tables(_team_seasons(spark, root))
+def league_tables(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Final league table of every league season, written as the table ``mart_league_seasons``."""
+    return _published(_tables(spark, root), "mart_league_seasons", warehouse)
 
 
-def head_to_head(spark: SparkSession, root: str) -> DataFrame:
-    """All-time record per pair of teams within a league (two meetings or more)."""
-    return marts.head_to_head(_staged(spark, root))
+def head_to_head(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """All-time record per pair of teams within a league (two meetings or more), as ``mart_head_to_head``."""
+    return _published(marts.head_to_head(_staged(spark, root)), "mart_head_to_head", warehouse)
 
 
-def referee_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Career statistics of referees with ten matches or more."""
-    return marts.referee_stats(_staged(spark, root))
+def referee_stats(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Career statistics of referees with ten matches or more, written as the table ``mart_referee_stats``."""
+    return _published(marts.referee_stats(_staged(spark, root)), "mart_referee_stats", warehouse)
 
 
 # --- helpers shared by the reports -------------------------------------------------

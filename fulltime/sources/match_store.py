@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from fulltime.operators.dedup import latest_per_key
 from fulltime.plans.staging import clean_columns, keyed_played_rows, newest_load_order
 from fulltime.sources.schemas import LANDING_SCHEMA
-from fulltime.sources.sinks import write_once
+from fulltime.sources.sinks import by_size, write_once
 
 DEFAULT_BUCKETS = 64
 
@@ -46,7 +46,7 @@ def store_columns() -> list[str]:
 
 def create_store(raw: DataFrame, store_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write a new store from landing rows."""
-    (load_winners(raw, buckets).select(store_columns()).repartition("key_bucket")
+    (by_size(load_winners(raw, buckets).select(store_columns()), "key_bucket")
      .write.mode("overwrite").partitionBy("key_bucket").parquet(store_dir))
 
 
@@ -81,8 +81,7 @@ def merge_rows(spark: SparkSession, raw: DataFrame, store_dir: str, scratch_dir:
     # pruning and adaptive execution keep this to the touched buckets' files
     old = stored.join(touched, "key_bucket", "left_semi").select(store_columns())
     merged = latest_per_key(old.unionByName(new), ["match_id", "loaded_at"], newest_load_order())
-    # one file per touched bucket: cluster by the bucket before the partitioned write
-    write_once(merged.select(store_columns()).repartition("key_bucket"), scratch_dir, "key_bucket")
+    write_once(by_size(merged.select(store_columns()), "key_bucket"), scratch_dir, "key_bucket")
     replacement = read_store(spark, scratch_dir).select(store_columns())
     (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket").parquet(store_dir))

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fulltime.operators.dedup import latest_per_key
+
 CATALOG_SCHEMA = "model string, kind string, path string, rows long, run_id string"
 
 
@@ -33,6 +35,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def by_size(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Cluster rows for a partitioned write: small partitions get one file, large ones are split over tasks."""
+    return df.hint("rebalance", *map(F.col, partition_by))
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def write_once(df: DataFrame, path: str, *partition_by: str) -> None:
     """Write a step's table unless it is complete: a replayed step goes on with what it decided first."""
     if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
@@ -54,8 +67,16 @@ def publish(spark: SparkSession, warehouse: str, entries: list[tuple[str, str, s
     return cat
 
 
+def publish_table(df: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Write one model's table anew, publish it, and return it as written."""
+    spark, run_id = df.sparkSession, new_run_id()
+    path = write_table(df, warehouse, name, run_id)
+    written = spark.read.schema(df.schema).parquet(path)
+    publish(spark, warehouse, [(name, "table", path, written.count())], run_id)
+    return written
+
+
 def latest_publication(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The catalog rows of the most recent completed build."""
+    """Each model's catalog row from the most recent build that published it."""
     cat = spark.read.schema(CATALOG_SCHEMA).json(f"{warehouse}/_catalog")
-    last = cat.agg(F.max("run_id").alias("run_id"))
-    return cat.join(last, "run_id")
+    return latest_per_key(cat, ["model"], [F.col("run_id").desc()])

@@ -28,7 +28,7 @@ from fulltime.plans import marts, results
 from fulltime.plans.staging import clean_columns, keyed_played_rows, newest_load_order
 from fulltime.sources import csv_ingest, match_store
 from fulltime.sources.schemas import LANDING_SCHEMA
-from fulltime.sources.sinks import path_exists, write_once
+from fulltime.sources.sinks import by_size, path_exists, remove_path, write_once
 
 
 def landing_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,11 +38,35 @@ def landing_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
     return reader.parquet(source_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now, batch by batch, then stop."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def scratch_dir(state_dir: str, batch_id: int) -> str:
+    """Where a batch keeps what it has decided until it is complete."""
+    return f"{state_dir}/scratch/batch={batch_id}"
+
+
+def _run(stream: DataFrame, handler, state_dir: str) -> None:
+    """Process everything available now, batch by batch, then stop.
+
+    A batch's scratch folder is needed until the batch is committed, which it is once the next one
+    begins or the run ends. Folders that a stopped run left behind are kept.
+    """
+    spark, made = stream.sparkSession, []
+
+    def clear() -> None:
+        while made:
+            remove_path(spark, made.pop())
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        clear()
+        scratch = scratch_dir(state_dir, batch_id)
+        replayed = path_exists(spark, scratch)
+        handler(batch, batch_id)
+        if not replayed:
+            made.append(scratch)
+
+    q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    clear()
 
 
 def _ensure_store(spark: SparkSession, store_dir: str) -> None:
@@ -61,9 +85,9 @@ def stream_staged_matches(spark: SparkSession, source_dir: str, state_dir: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        match_store.merge_rows(spark, batch, store, f"{state_dir}/scratch/batch={batch_id}", buckets)
+        match_store.merge_rows(spark, batch, store, scratch_dir(state_dir, batch_id), buckets)
 
-    _run(landing_stream(spark, source_dir, files_per_batch), apply, f"{state_dir}/checkpoint")
+    _run(landing_stream(spark, source_dir, files_per_batch), apply, state_dir)
     return match_store.staged_from_store(match_store.read_store(spark, store))
 
 
@@ -93,7 +117,7 @@ def stream_league_table(spark: SparkSession, source_dir: str, state_dir: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        scratch = f"{state_dir}/scratch/batch={batch_id}"
+        scratch = scratch_dir(state_dir, batch_id)
         touched_ids = match_store.merge_rows(spark, batch, store, f"{scratch}/store", buckets)
         ids = touched_ids.select("match_id")
         buckets_hit = touched_ids.select("key_bucket").distinct()
@@ -117,8 +141,7 @@ def stream_league_table(spark: SparkSession, source_dir: str, state_dir: str,
         emptied = touched.join(new_kept.select(*LS).distinct(), LS, "left_anti")
         markers = emptied.select([F.col(c) if c in LS else F.lit(None).cast(KEPT_SCHEMA[c].dataType).alias(c)
                                   for c in cols])
-        # one file per league season partition
-        write_once(new_kept.unionByName(markers).repartition(*LS), f"{scratch}/kept", *LS)
+        write_once(by_size(new_kept.unionByName(markers), *LS), f"{scratch}/kept", *LS)
         staged_kept = spark.read.schema(KEPT_SCHEMA).parquet(f"{scratch}/kept")
         (staged_kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LS)
          .parquet(kept_dir))
@@ -132,11 +155,11 @@ def stream_league_table(spark: SparkSession, source_dir: str, state_dir: str,
             kept_tables = (spark.read.schema(tables.schema).parquet(tables_dir)
                            .join(leagues, "league_code", "left_semi").join(touched, LS, "left_anti"))
             tables = kept_tables.select(tables.columns).unionByName(tables)
-        write_once(tables.repartition("league_code"), f"{scratch}/tables", "league_code")
+        write_once(by_size(tables, "league_code"), f"{scratch}/tables", "league_code")
         (spark.read.schema(tables.schema).parquet(f"{scratch}/tables").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("league_code").parquet(tables_dir))
 
-    _run(landing_stream(spark, source_dir, files_per_batch), apply, f"{state_dir}/checkpoint")
+    _run(landing_stream(spark, source_dir, files_per_batch), apply, state_dir)
     cols = marts_columns()
     return spark.read.parquet(tables_dir).select(cols)
 
@@ -195,7 +218,7 @@ def stream_score_alerts(spark: SparkSession, source_dir: str, state_dir: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        scratch = f"{state_dir}/scratch/batch={batch_id}"
+        scratch = scratch_dir(state_dir, batch_id)
         rows = keyed_played_rows(batch)
         winners = match_store.load_winners(batch, buckets).select(match_store.store_columns())
         ids = winners.select("match_id", "key_bucket").distinct()
@@ -208,7 +231,7 @@ def stream_score_alerts(spark: SparkSession, source_dir: str, state_dir: str,
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_dir))
         match_store.merge_rows(spark, batch, store, f"{scratch}/store", buckets)
 
-    _run(landing_stream(spark, source_dir, files_per_batch), apply, f"{state_dir}/checkpoint")
+    _run(landing_stream(spark, source_dir, files_per_batch), apply, state_dir)
     if not path_exists(spark, alerts_dir):
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA + ", batch_id long").parquet(alerts_dir).drop("batch_id").distinct()
@@ -243,7 +266,7 @@ def stream_load_monitor(spark: SparkSession, source_dir: str, state_dir: str,
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(parts))
 
-    _run(landing_stream(spark, source_dir, files_per_batch), apply, f"{state_dir}/checkpoint")
+    _run(landing_stream(spark, source_dir, files_per_batch), apply, state_dir)
     if not path_exists(spark, parts):
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, league_code string, "
                                          "rows long, files long")
@@ -258,39 +281,48 @@ def stream_load_monitor(spark: SparkSession, source_dir: str, state_dir: str,
 # --- file ingestion -----------------------------------------------------------------
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+LISTED_FILE_SCHEMA = "path string, modification_time timestamp_ntz, length long, content binary"
 
-def stream_ingest_files(spark: SparkSession, drop_dir: str, landing_dir: str, state_dir: str,
-                        files_per_batch: int | None = None, base_url: str | None = None) -> DataFrame:
-    """Turn each CSV file arriving in ``drop_dir`` into landing rows exactly once.
 
-    Files are taken in order of modification time. Every batch's rows carry
-    the time the batch was processed as their load time and are written
-    under the batch id, so a batch replayed after a stop replaces its own
-    rows. Returns the landing rows written by this job.
-    """
+def dropped_files(spark: SparkSession, drop_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files arriving in a folder, as a stream in order of modification time."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.load(drop_dir)
+    return reader.load(drop_dir).select(
+        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content")
+
+
+def listed_files(spark: SparkSession, listing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of an arriving listing (Parquet, one row per file with its bytes), as a stream."""
+    reader = spark.readStream.schema(LISTED_FILE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(listing_dir)
+
+
+def stream_ingest_files(files: DataFrame, landing_dir: str, state_dir: str, base_url: str | None = None) -> DataFrame:
+    """Turn each CSV file of a stream of files into landing rows exactly once.
+
+    Every batch's rows carry the time the batch was processed as their load time and are written
+    under the batch id, so a batch replayed after a stop replaces its own rows. Returns the landing
+    rows written by this job.
+    """
+    spark = files.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        files = batch.select(
-            "path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-            "length", "content",
-        )
         processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        rows = csv_ingest.ingest_match_files(files, processed_at, base_url)
+        rows = csv_ingest.ingest_match_files(batch, processed_at, base_url)
         (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landing_dir))
 
-    _run(stream, apply, f"{state_dir}/checkpoint")
-    cols = [f.name for f in LANDING_SCHEMA.fields]
+    _run(files, apply, state_dir)
     if not path_exists(spark, landing_dir):
         return spark.createDataFrame([], LANDING_SCHEMA)
-    return spark.read.schema(LANDING_SCHEMA).parquet(landing_dir).select(cols)
+    return spark.read.schema(LANDING_SCHEMA).parquet(landing_dir).select(LANDING_SCHEMA.names)
 
 
 # DuckDB statement of the load monitor's counts once every landing row has arrived.

@@ -89,3 +89,17 @@ def test_ingest_to_marts_equals_tables_over_combined_rows(spark, request, root):
     combined = landing.unionByName(new)
     expected = marts.league_tables(marts.team_seasons(results.team_match_rows(staging.stage_matches(combined))))
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_model_jobs_publish_their_tables(spark, odd, tmp_path):
+    from fulltime import jobs
+    from fulltime.sources.sinks import latest_publication
+
+    warehouse = str(tmp_path / "warehouse")
+    pairs = jobs.head_to_head(spark, odd, warehouse).count()
+    for _ in range(2):  # built anew each time
+        tables = jobs.league_tables(spark, odd, warehouse).count()
+    assert {r["model"]: r["rows"] for r in latest_publication(spark, warehouse).collect()} == {
+        "mart_head_to_head": pairs, "mart_league_seasons": tables}
+    assert spark.table("mart_league_seasons").count() == tables
+    assert jobs.stage_matches(spark, odd).count() == spark.table("stg_matches").count()

@@ -105,3 +105,31 @@ def test_league_table_after_a_stop_inside_a_batch(spark, tmp_path, monkeypatch,
     out = ls.stream_league_table(spark, source, state, 1)
     expected = _tables(spark, first + second)
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_dropped_files_become_rows_once(spark, tmp_path):
+    # two small match files made up for the test
+    drop, state = tmp_path / "drop" / "mmz4281" / "9394", str(tmp_path / "state")
+    os.makedirs(drop)
+    (drop / "E0.csv").write_text("Div,Date,HomeTeam,AwayTeam,FTHG,FTAG\nE0,14/08/93,A,B,1,0\nE0,15/08/93,C,D,2,2\n")
+
+    def run():
+        files = ls.dropped_files(spark, str(tmp_path / "drop"), 1)
+        out = ls.stream_ingest_files(files, str(tmp_path / "landing"), state)
+        return sorted((r["league_code"], r["season_code"], r["hometeam"], r["fthg"]) for r in out.collect())
+
+    first = [("E0", "9394", "A", 1), ("E0", "9394", "C", 2)]
+    assert run() == first
+    assert run() == first
+    (drop / "E1.csv").write_text("Div,Date,HomeTeam,AwayTeam,FTHG,FTAG\nE1,14/08/93,E,F,0,0\n")
+    assert run() == [*first, ("E1", "9394", "E", 0)]
+
+
+def test_scratch_folders_go_when_their_batch_is_committed(spark, tmp_path):
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    os.makedirs(source)
+    for n, day in enumerate(("14/08/1993", "15/08/1993")):
+        _arrive(spark, [dict(date=day, hometeam="A", awayteam="B", fthg=1, ftag=0, ftr="H", season_code="9394",
+                             loaded_at=T1)], source, f"f{n}", 1_700_000_000 + n)
+    assert ls.stream_staged_matches(spark, source, state, 1).count() == 2
+    assert os.listdir(os.path.join(state, "scratch")) == []
