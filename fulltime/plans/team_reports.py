@@ -109,36 +109,26 @@ WINDOW w AS (PARTITION BY team, league_code, season_code ORDER BY match_date, ma
 
 
 def unbeaten_streaks(team_rows: DataFrame) -> DataFrame:
-    """Longest unbeaten and winning runs of each team season (gaps and islands)."""
+    """Longest unbeaten and winning runs of each team season.
+
+    At every match, a run is as long as the matches since the last one that broke it, so both runs
+    come from one pass over the season.
+    """
     w = Window.partitionBy(*SEASON_KEYS).orderBy(*season_order())
-    r = F.col("result")
-    unbeaten = r.isin("W", "D")
-    winning = r == "W"
-    seq = dated(team_rows).select(
-        *SEASON_KEYS, "match_date", "result",
-        F.row_number().over(w).alias("n"),
-        # rows not in a run so far, counted from the start: constant inside a run
-        F.sum(F.when(unbeaten, 0).otherwise(1)).over(w).alias("u_grp"),
-        F.sum(F.when(winning, 0).otherwise(1)).over(w).alias("w_grp"),
-    )
-    u_runs = seq.where(unbeaten).groupBy(*SEASON_KEYS, "u_grp").agg(
-        F.count(F.lit(1)).alias("len"), F.min(F.struct("n", "match_date")).alias("start")
-    )
-    w_runs = seq.where(winning).groupBy(*SEASON_KEYS, "w_grp").agg(F.count(F.lit(1)).alias("len"))
-    best_u = u_runs.groupBy(*SEASON_KEYS).agg(
-        # longest run, earliest first: max of (length, -start position)
-        F.max(F.struct(F.col("len"), (-F.col("start.n")).alias("neg_n"), F.col("start.match_date").alias("d")))
-        .alias("best")
-    ).select(*SEASON_KEYS, F.col("best.len").alias("longest_unbeaten"), F.col("best.d").alias("unbeaten_start"))
-    best_w = w_runs.groupBy(*SEASON_KEYS).agg(F.max("len").alias("longest_winning"))
-    teams = dated(team_rows).select(*SEASON_KEYS).distinct()
-    out = teams.join(best_u, SEASON_KEYS, "left").join(best_w, SEASON_KEYS, "left")
-    return out.select(
-        *SEASON_KEYS,
-        F.coalesce("longest_unbeaten", F.lit(0)).cast("int").alias("longest_unbeaten"),
-        F.coalesce("longest_winning", F.lit(0)).cast("int").alias("longest_winning"),
-        "unbeaten_start",
-    )
+    unbeaten = F.coalesce(F.col("result").isin("W", "D"), F.lit(False))
+    winning = F.col("result").eqNullSafe("W")
+
+    def length(going: Column) -> Column:
+        return F.col("n") - F.max(F.when(going, 0).otherwise(F.col("n"))).over(w)
+
+    runs = dated(team_rows).withColumn("n", F.row_number().over(w)).withColumns({
+        "unbeaten": length(unbeaten), "winning": length(winning)
+    }).withColumn("start", F.last(F.when(F.col("unbeaten") == 1, F.col("match_date")), ignorenulls=True).over(w))
+    # the longest run, the earliest of equal ones
+    best = F.max(F.struct("unbeaten", -F.col("n"), F.when(F.col("unbeaten") > 0, F.col("start")).alias("start")))
+    return runs.groupBy(*SEASON_KEYS).agg(best.alias("best"), F.max("winning").alias("longest_winning")).select(
+        *SEASON_KEYS, F.col("best.unbeaten").alias("longest_unbeaten"), "longest_winning",
+        F.col("best.start").alias("unbeaten_start"))
 
 
 UNBEATEN_STREAKS_SQL = over_team_rows("""
