@@ -7,6 +7,7 @@ Every function takes ``(spark, tables_dir)``; the folder holds ``documents``, ``
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fulltime.llm import (
 )
 from fulltime.llm.batches import fold
 from fulltime.operators.materialize import materialize
+from fulltime.session import work_dir
 
 LIKELY = 0.3
 CONTEXT_TOKENS = 2048
@@ -85,10 +87,14 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as token sequences in a shuffled training order, ready to be written as shards."""
+    """All documents as token sequences in a shuffled training order, written as shards to the work folder.
+
+    Returns a row for each sequence with the folder of its shard and its place in the file.
+    """
     sequences = training_order.token_sequences(table(spark, tables_dir, "documents"),
                                                tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS)
-    return training_order.training_order(sequences, key=1, shard_records=SHARD_RECORDS)
+    return training_order.write_training_order(sequences, f"{work_dir(spark)}/training-shards/{uuid.uuid4().hex}", key=1,
+                                               shard_records=SHARD_RECORDS)
 
 
 def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ from fulltime.operators.materialize import materialize
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
 RECORD_END = b"\n"
+PASSES = 4
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -88,11 +90,11 @@ def token_sequences(docs: DataFrame, rank_file: str, length: int) -> DataFrame:
         tokenize, "part int, nth long, n_tokens int, tokens binary"), "sequences")
 
 
-def training_order(sequences: DataFrame, key: int, shard_records: int) -> DataFrame:
-    """Give sequences their slots and bring each to its shard, in order.
+def assign_slots(sequences: DataFrame, key: int, shard_records: int) -> tuple[DataFrame, int]:
+    """Sequences with their slots, where they lie, and the number of shards.
 
-    Returns ``slot``, ``shard``, ``byte_offset`` in the shard's file, ``part`` and ``nth`` (where the
-    sequence came from), ``n_tokens`` and ``tokens``. Each partition holds whole shards.
+    Adds ``slot``, ``shard`` and ``byte_offset`` in the shard's file to ``part`` and ``nth`` (where the
+    sequence came from), ``n_tokens`` and ``tokens``.
     """
     before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)  # a row per input partition
     parts = sequences.groupBy("part").count().withColumn("base", F.coalesce(F.sum("count").over(before), F.lit(0)))
@@ -110,18 +112,48 @@ def training_order(sequences: DataFrame, key: int, shard_records: int) -> DataFr
     shard = F.floor(F.col("slot") / shard_records).cast("int")
     stride = F.octet_length("tokens") + len(RECORD_END)
     shards = max(1, -(-count // shard_records))
-    return placed.withColumn("shard", shard).repartitionById(shards, F.col("shard")).sortWithinPartitions(
-        "shard", "slot").select(
-        "slot", "shard", ((F.col("slot") % shard_records) * stride).cast("long").alias("byte_offset"),
-        "part", "nth", "n_tokens", "tokens")
+    return placed.select(
+        "slot", shard.alias("shard"), ((F.col("slot") % shard_records) * stride).cast("long").alias("byte_offset"),
+        "part", "nth", "n_tokens", "tokens"), shards
+
+
+def bring_to_shards(placed: DataFrame, shards: int) -> DataFrame:
+    """The rows of ``shards`` consecutive shards in order, a partition for each shard."""
+    return placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
+
+
+def training_order(sequences: DataFrame, key: int, shard_records: int) -> DataFrame:
+    """The columns of ``assign_slots``, with each sequence brought to its shard, in order."""
+    return bring_to_shards(*assign_slots(sequences, key, shard_records))
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
+def write_training_order(sequences: DataFrame, path: str, key: int, shard_records: int) -> DataFrame:
+    """Write all sequences as shards below the new folder ``path``, and return where each one is.
+
+    Returns the columns of ``assign_slots`` and ``folder``, which holds the shard's file. The shards
+    are written in a few passes, and Spark drops the shuffled records of each pass after it, so disks
+    hold a part of them at a time. The shards are complete when this function returns.
+    """
+    placed, shards = assign_slots(sequences, key, shard_records)
+    conf, passes = sequences.sparkSession.conf, min(PASSES, shards)
+    before = conf.get(CLEAN_SHUFFLES)
+    conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        for n in range(passes):
+            low, high = shards * n // passes, shards * (n + 1) // passes
+            own = placed.where(F.col("shard").between(low, high - 1))
+            write_shards(bring_to_shards(own, high - low), path, "append" if n else "errorifexists")
+    finally:
+        conf.set(CLEAN_SHUFFLES, before)
+    return placed.withColumn("folder", F.concat(F.lit(f"{path}/shard="), F.col("shard").cast("string")))
+
+
+def write_shards(ordered: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``path``/shard=N/, one file per shard: records of equal length, each closed by one byte.
 
     Spark's text writer puts the bytes out as they are and commits whole files, so a lost executor
     leaves no partial shard. A reader resumes at any slot by seeking to its ``byte_offset``.
     """
     # rows are sorted by shard and slot already, so the writer does not sort them again
-    ordered.select("shard", F.col("tokens").cast("string").alias("record")).write.partitionBy("shard").option(
-        "lineSep", RECORD_END.decode()).text(path)
+    ordered.select("shard", F.col("tokens").cast("string").alias("record")).write.mode(mode).partitionBy(
+        "shard").option("lineSep", RECORD_END.decode()).text(path)

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import tiktoken
 
-from fulltime.llm import shard_packing, source_mix, training_order, vector_dedup
+from fulltime.llm import corpus_jobs, shard_packing, source_mix, training_order, vector_dedup
 from tests.llm.test_text_operators import documents, prose
 
 
@@ -114,6 +114,23 @@ def test_shards_read_back_to_the_documents(spark, tmp_path):
     assert Counter(found) == Counter(t or "" for t in texts)
 
 
+def test_training_shards_are_written(spark, tmp_path, monkeypatch):
+    g = random.Random(7)
+    documents(spark, [prose(g, 900) for _ in range(60)]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_jobs, "SHARD_RECORDS", 20)
+    rows = corpus_jobs.training_shards(spark, str(tmp_path)).collect()
+    shards = defaultdict(list)
+    for r in rows:
+        shards[r.folder].append(r)
+    assert sorted(r.slot for r in rows) == list(range(len(rows))) and len(shards) == -(-len(rows) // 20) > 4
+    for folder, own in shards.items():
+        folder = folder.removeprefix("file:")
+        (name,) = [f for f in os.listdir(folder) if f.startswith("part-")]
+        with open(f"{folder}/{name}", "rb") as f:
+            assert f.read() == b"".join(bytes(r.tokens) + b"\n" for r in sorted(own, key=lambda r: r.slot))
+        assert [r.byte_offset for r in sorted(own, key=lambda r: r.slot)] == [2049 * k for k in range(len(own))]
+
+
 def test_linked_vectors_match_all_pairs(spark):
     g = np.random.default_rng(6)
     rows = []
