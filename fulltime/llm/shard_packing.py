@@ -2,7 +2,8 @@
 
 Documents with equal texts form a group that is never divided. Groups, largest first, go into the
 shard with the least room that still holds them, found in a balanced tree of the shards' remaining
-room. The capacity is the smallest at which the groups fit the wanted number of shards.
+room. The capacity is the smallest at which the groups fit the wanted number of shards. A group that
+exceeds an even part has a shard of its own, and the others are packed evenly into the rest.
 
 The driver packs a bounded number of items however many documents there are: a group that holds a
 noticeable part of a shard is an item of its own, and the small ones are summed into bundles by a
@@ -81,6 +82,31 @@ def pack(sizes: list[int], capacity: int) -> list[int]:
 
 
 def pack_evenly(sizes: list[int], shards: int) -> list[int]:
+    """The shard of each item, with items that exceed an even part of what is left in shards of their own.
+
+    No shard stays empty while another holds several items: if packing leaves one empty, the largest
+    item gets its own shard too, and the others are packed again.
+    """
+    order, total, alone = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)), sum(sizes), 0
+    while True:
+        while alone < min(shards - 1, len(order)) and sizes[order[alone]] * (shards - alone) > total:
+            total -= sizes[order[alone]]
+            alone += 1
+        rest = order[alone:]
+        packed = pack_tightly([sizes[i] for i in rest], shards - alone)
+        if not rest or max(packed) + 1 >= min(shards - alone, len(rest)):
+            break
+        total -= sizes[order[alone]]
+        alone += 1
+    placed = [0] * len(sizes)
+    for shard, i in enumerate(order[:alone]):
+        placed[i] = shard
+    for i, shard in zip(rest, packed):
+        placed[i] = alone + shard
+    return placed
+
+
+def pack_tightly(sizes: list[int], shards: int) -> list[int]:
     """Pack with the smallest capacity, to a ten-thousandth, that needs no more than ``shards`` shards."""
     if not sizes:
         return []
@@ -105,8 +131,8 @@ def byte_size(text: Column) -> Column:
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """All rows and columns of ``docs`` with ``size`` in bytes and ``shard`` from 0 to ``shards`` - 1.
 
-    Equal texts share a shard; a null text counts as an empty one. Sizes of shards differ by little
-    unless a single group exceeds a shard's part. Columns named ``size`` or ``shard`` are replaced.
+    Equal texts share a shard; a null text counts as an empty one. Sizes of shards differ by little,
+    except that a group larger than an even part fills a shard of its own. Columns named ``size`` or ``shard`` are replaced.
     Texts are not shuffled.
     """
     spark = docs.sparkSession

@@ -65,6 +65,28 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert shard_packing.number_slots(shard_packing.assign_shards(documents(spark, []), 8)).count() == 0
 
 
+def test_a_large_group_leaves_no_shard_empty(spark):
+    g = random.Random(8)
+    texts = [prose(g, g.randint(1, 200)) for _ in range(600)]
+    copy = "copied text " * 20
+    texts += [copy] * (sum(map(len, texts)) // 2 // len(copy))  # a third of all bytes
+    sizes, copies = Counter(), set()
+    for r in shard_packing.assign_shards(documents(spark, texts), 16).collect():
+        sizes[r.shard] += r.size
+        if r.text == copy:
+            copies.add(r.shard)
+    (own,) = copies
+    others = [n for shard, n in sizes.items() if shard != own]
+    assert sizes[own] == texts.count(copy) * (len(copy) + 1)
+    assert len(others) == 15 and max(others) < 1.05 * min(others)
+
+
+def test_packing_uses_every_shard():
+    for sizes, shards in (([10] * 17, 16), ([5, 5, 5, 5, 1], 3), ([9, 1, 1], 5), ([7], 1), ([100, 50, 3, 3, 3], 4)):
+        placed = shard_packing.pack_evenly(sizes, shards)
+        assert set(placed) == set(range(min(shards, len(sizes))))
+
+
 def test_packing_takes_the_tightest_shard():
     g = random.Random(4)
     sizes, room, expected = [g.randint(1, 60) for _ in range(300)], [], {}
