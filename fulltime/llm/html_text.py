@@ -34,6 +34,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style template noscript svg iframe object".split())
+# elements whose content is not markup up to their closing tag, searched in the page itself: lower case can change its length
+CLOSING = {tag: re.compile(f"</{tag}", re.I | re.A) for tag in HIDDEN | {"title", "textarea"}}
 # an opening tag ends an open element of these kinds
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
@@ -76,7 +78,7 @@ def page_blocks(page: str) -> list[Block]:
             if open_tags[i][0] in barrier:
                 return
 
-    at, lowered = 0, None
+    at = 0
     while match := MARKUP.search(page, at):
         if match.start() > at:
             pieces.append(page[at:match.start()])
@@ -94,11 +96,10 @@ def page_blocks(page: str) -> list[Block]:
         if match[1]:
             pop_to((tag,), ())
             continue
-        if tag in HIDDEN or tag == "title" or tag == "textarea":
-            lowered = lowered or page.lower()
-            end = lowered.find(f"</{tag}", at)
+        if tag in CLOSING:
             if not match[3].endswith("/"):
-                at = len(page) if end < 0 else end
+                end = CLOSING[tag].search(page, at)
+                at = end.start() if end else len(page)
                 open_tags.append((tag, ()))
             continue
         if tag in VOID:

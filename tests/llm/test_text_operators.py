@@ -171,6 +171,13 @@ def test_page_text(spark):
     assert found[2].text == "" and found[2].n_chars == 0
 
 
+def test_scripts_end_where_the_page_says():
+    dotted = "\u0130" * 40  # two characters each in lower case
+    page = f"<article><p>{dotted}</p><SCRIPT>var a = '<p>no</p>';</Script><p>Right after the script.</p><p>More.</p></article>"
+    assert [b.text for b in html_text.page_blocks(page)][-2:] == ["Right after the script.", "More."]
+    assert [b.text for b in html_text.page_blocks(page)][0] == dotted
+
+
 def test_network_slopes_match_differences():
     g = random.Random(8)
     pages = [html_text.page_blocks(html_text.layout(g)[0]) for _ in range(3)]
