@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulltime.operators.graph import connected_components
@@ -25,6 +25,7 @@ from fulltime.operators.materialize import materialize
 CHUNK_BITS = 8
 ROTATIONS = 2
 BLOCK_ROWS = 256
+WIDTHS_AT_ONCE = 50
 
 
 def learn_codes(sample: np.ndarray, seed: int, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
@@ -55,12 +56,17 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def classes_of(vectors: DataFrame) -> DataFrame:
-    """Rows with usable vectors and labels, each with the key of its class of equal ones."""
+def can_link() -> Column:
+    """Whether a row has an id, a label and a usable vector; false or null if not."""
     usable = F.col("embedding").isNotNull() & F.col("label").isNotNull() & F.forall(
         "embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     ) & F.exists("embedding", lambda v: v != 0)
-    return vectors.where(usable & F.col("vec_id").isNotNull()).select(
+    return usable & F.col("vec_id").isNotNull()
+
+
+def classes_of(vectors: DataFrame) -> DataFrame:
+    """Rows with usable vectors and labels, each with the key of its class of equal ones."""
+    return vectors.where(can_link()).select(
         "vec_id", "label", "embedding", F.xxhash64(F.lit(1), "embedding").alias("h1"),
         F.xxhash64(F.lit(2), "embedding").alias("h2"))
 
@@ -100,14 +106,13 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, sample_rows: int = 500
     classes = materialize(usable.groupBy("label", "h1", "h2").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight"), F.min("embedding").alias("embedding")
     ).withColumn("width", F.size("embedding")), "classes")
-    found = None
-    for width in [r[0] for r in classes.select("width").distinct().orderBy("width").limit(1000).collect()]:
-        own = classes.where(F.col("width") == width)
-        links = links_of_width(own, least, sample_rows)
-        found = links if found is None else found.unionByName(links)
-    if found is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.col("vec_id").isNotNull().alias("kept"))
+    # lengths that only one vector of a label has cannot link
+    shared = classes.groupBy("width", "label").count().where("count > 1").select("width").distinct().orderBy("width")
+    found = vectors.sparkSession.createDataFrame([], "id long, n long, root long")
+    for nth, (width,) in enumerate(shared.collect(), 1):
+        found = found.unionByName(links_of_width(classes.where(F.col("width") == width), least, sample_rows))
+        if nth % WIDTHS_AT_ONCE == 0:
+            found = materialize(found, "links")
     found = materialize(found, "links")
     totals = found.groupBy("id").agg(F.sum("n").alias("others"))
     parts = connected_components(found.where("id != root"), "id", "root")
@@ -115,7 +120,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, sample_rows: int = 500
         "label", "h1", "h2", (F.col("weight") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
     linked = usable.join(named, ["label", "h1", "h2"]).select("vec_id", "n_links", "component_id")
-    alone = vectors.join(usable.select("vec_id").distinct(), "vec_id", "left_anti").select(
+    alone = vectors.where(~F.coalesce(can_link(), F.lit(False))).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 from fulltime.llm import corpus_jobs, shard_packing, source_mix, training_order, vector_dedup
 from tests.llm.test_text_operators import documents, prose
@@ -180,3 +181,15 @@ def test_linked_vectors_match_all_pairs(spark):
     assert np.mean([found[i].component_id == component[i] for i in range(n)]) > 0.97
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _, _ in odd)
     assert vector_dedup.link_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_of_any_length_link_and_repeated_ids_stay(spark, monkeypatch):
+    rows = [(i, [1.0] * i, 1) for i in range(1, 1003)]  # more lengths than a short list holds
+    rows += [(2001, [1.0] * 1500, 1), (2002, [1.0] * 1499 + [1.1], 1), (5, None, 1), (6, [0.0], 1), (None, [1.0], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    # codes of long vectors take long to learn; which lengths are compared does not depend on them
+    monkeypatch.setattr(vector_dedup, "links_of_width", lambda classes, *_: classes.select(
+        "id", F.lit(1).cast("long").alias("n"), F.lit(2001).cast("long").alias("root")))
+    found = vector_dedup.link_vectors(vectors).collect()
+    assert Counter(r.vec_id for r in found) == Counter(r[0] for r in rows)
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found if r.n_links} == {(2001, 1, 2001), (2002, 1, 2001)}
