@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulltime.llm import (
-    benchmark_index, html_text, line_quality, shard_packing, shingle_join, source_mix, token_counts, toxicity, training_order,
-    vector_dedup,
+    benchmark_index, cover_search, html_text, line_quality, shard_packing, shingle_join, source_mix, token_counts, toxicity,
+    training_order, vector_dedup, whitening,
 )
 from fulltime.llm.batches import fold
+from fulltime.llm.vector_blocks import is_complete, whole_numbers
 from fulltime.operators.materialize import materialize
 from fulltime.session import work_dir
 
@@ -102,6 +103,26 @@ def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_dedup.link_vectors(table(spark, tables_dir, "embeddings"))
 
 
+def scaled_vectors(embeddings: DataFrame) -> DataFrame:
+    """(id, label, vector) of the complete embeddings, in steps of 1/256."""
+    return embeddings.where(is_complete(F.col("embedding"))).select(
+        F.col("vec_id").alias("id"), "label", whole_numbers(F.col("embedding")).alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings most like each fiftieth one, by exact inner product."""
+    vectors = scaled_vectors(table(spark, tables_dir, "embeddings"))
+    return cover_search.top_matches(vectors, vectors.where(F.col("id") % 50 == 0), 5)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four main components of each embedding, scaled to unit variance."""
+    found = whitening.whiten(scaled_vectors(table(spark, tables_dir, "embeddings")), 4)
+    # a count of vectors squared can outgrow a long; the whole figure stays beside it
+    return found.select(F.col("id").alias("vec_id"), "component", "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+                        "whitened", "explained", "identity_error", F.col("deviation").alias("whole_deviation"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles, directly or through others."""
     return shingle_join.near_duplicates(table(spark, tables_dir, "documents")).select(

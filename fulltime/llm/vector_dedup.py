@@ -1,8 +1,11 @@
 """Near-duplicate vectors through learned binary codes, with the original vectors deciding.
 
 Iterative quantisation learns a rotation of the principal components whose signs split the vectors
-evenly and lose little of them. The bits are cut into chunks, one hash table each: two vectors whose
-codes differ in fewer bits than there are tables agree in at least one chunk (multi-index hashing).
+evenly and lose little of them. The signs depend on directions from the origin, as the cosine does, so
+near vectors get near codes however alike all vectors are. The bits are cut into chunks, one hash table
+each: two vectors whose codes differ in fewer bits than there are tables agree in at least one chunk
+(multi-index hashing). Chunks grow with the number of vectors, so that chance seldom puts two of them
+into one entry, and rotations are added until a pair at the threshold is missed once in a million times.
 Vectors that share a chunk and a label are compared by cosine in double precision.
 
 Equal vectors are one class with a weight. A full table entry is divided into blocks and each pair
@@ -22,32 +25,37 @@ from pyspark.sql import functions as F
 from fulltime.operators.graph import connected_components
 from fulltime.operators.materialize import materialize
 
-CHUNK_BITS = 8
-ROTATIONS = 2
+MISSED = 1e-6
 BLOCK_ROWS = 256
 WIDTHS_AT_ONCE = 50
 
 
-def learn_codes(sample: np.ndarray, seed: int, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and projection of iterative quantisation: alternate between codes and the best rotation."""
-    mean = sample.mean(0)
-    _, axes = np.linalg.eigh(np.cov((sample - mean).T) + 1e-9 * np.eye(sample.shape[1]))
-    reduced = (sample - mean) @ axes
+def learn_codes(sample: np.ndarray, seed: int, steps: int = 40) -> np.ndarray:
+    """Projection of iterative quantisation: alternate between codes and the best rotation."""
+    _, axes = np.linalg.eigh(sample.T @ sample)
+    reduced = sample @ axes
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))[0]
     for _ in range(steps):
         left, _, right = np.linalg.svd(np.sign(reduced @ rotation).T @ reduced)
         rotation = (left @ right).T
-    return mean, axes @ rotation
+    return axes @ rotation
 
 
-def chunks(vectors: np.ndarray, codes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def plan_tables(count: int, width: int, least: float) -> tuple[int, int]:
+    """Bits of a chunk for ``count`` vectors, and the rotations that find nearly all pairs at the threshold."""
+    bits = min(width, max(8, count.bit_length()), 30)
+    agree = (1 - np.arccos(min(least, 1)) / np.pi) ** bits
+    tables = 1 if agree == 1 else np.log(MISSED) / np.log(1 - agree)
+    return bits, int(np.ceil(tables / (width // bits)))
+
+
+def chunks(vectors: np.ndarray, codes: list[np.ndarray], bits: int) -> np.ndarray:
     """Each vector's entry in every table."""
     tables = []
-    for mean, projection in codes:
-        bits = (vectors - mean) @ projection > 0
-        for start in range(0, bits.shape[1], CHUNK_BITS):
-            own = bits[:, start:start + CHUNK_BITS]
-            tables.append(own @ (1 << np.arange(own.shape[1])))
+    for projection in codes:
+        signs = vectors @ projection > 0
+        for start in range(0, signs.shape[1] - bits + 1, bits):
+            tables.append(signs[:, start:start + bits] @ (1 << np.arange(bits)))
     return np.stack(tables, 1).astype(np.int32)
 
 
@@ -93,7 +101,7 @@ def compare(ids: np.ndarray, weights: np.ndarray, rows: np.ndarray, entries: np.
     return linked.astype(np.int64), root
 
 
-def link_vectors(vectors: DataFrame, least: float = 0.98, sample_rows: int = 5000) -> DataFrame:
+def link_vectors(vectors: DataFrame, least: float = 0.98, sample_rows: int = 2000) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors``.
 
     Rows link when their labels are equal and not null and their cosine is at least ``least``. A
@@ -130,13 +138,13 @@ def links_of_width(classes: DataFrame, least: float, sample_rows: int) -> DataFr
     rows = classes.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("embedding").collect()
     sample = np.array([r[0] for r in rows], np.float64)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    codes = [learn_codes(sample, seed) if len(sample) > 1 else (sample[0], np.eye(sample.shape[1]))
-             for seed in range(ROTATIONS)]
+    bits, rotations = plan_tables(classes.count(), sample.shape[1], least)
+    codes = [learn_codes(sample, seed) for seed in range(rotations)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                entries = chunks(unit_rows(batch.column("embedding")), codes)
+                entries = chunks(unit_rows(batch.column("embedding")), codes, bits)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(entries.tolist(), pa.list_(pa.int32()))], [*batch.schema.names, "entries"])
 

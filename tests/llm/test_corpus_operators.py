@@ -154,6 +154,29 @@ def test_training_shards_are_written(spark, tmp_path, monkeypatch):
         assert [r.byte_offset for r in sorted(own, key=lambda r: r.slot)] == [2049 * k for k in range(len(own))]
 
 
+def check_links(spark, rows, odd=()):
+    """Every link and component that all pairs have, and nothing for the odd rows."""
+    n = len(rows)
+    vectors = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<float>, label int")
+    unit = np.array([r[1] for r in rows], np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    label = np.array([r[2] for r in rows])
+    linked = (unit @ unit.T >= 0.98) & (label[:, None] == label) & ~np.eye(n, dtype=bool)
+    found = {r.vec_id: r for r in vector_dedup.link_vectors(vectors).collect()}
+    assert len(found) == n + len(odd)
+    assert [found[i].n_links for i in range(n)] == linked.sum(1).tolist()
+    component, before = np.arange(n), None
+    while before is None or (component != before).any():
+        before = component
+        component = np.minimum(component, np.where(linked, component, n).min(1))
+    assert [found[i].component_id for i in range(n)] == component.tolist()
+    assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _, _ in odd)
+
+
+def near(g, base, count, first, scale=0.01):
+    return [(first + i, (base + g.normal(scale=scale, size=len(base))).tolist(), 1) for i in range(count)]
+
+
 def test_linked_vectors_match_all_pairs(spark):
     g = np.random.default_rng(6)
     rows = []
@@ -164,23 +187,27 @@ def test_linked_vectors_match_all_pairs(spark):
             rows.append((len(rows), v.astype(np.float32).tolist(), int(g.integers(2))))
     rows += [(len(rows) + i, rows[0][1], rows[0][2]) for i in range(300)]  # one very common vector
     n = len(rows)
-    odd = [(n, None, 1), (n + 1, [0.0] * 32, 1), (n + 2, [float("nan")] * 32, 1), (n + 3, [None] * 32, 1),
-           (n + 4, rows[0][1], None), (n + 5, [1.0, 2.0], 1), (n + 6, [], 1)]
-    vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")
-    unit = np.array([r[1] for r in rows], np.float32).astype(float)
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    label = np.array([r[2] for r in rows])
-    linked = (unit @ unit.T >= 0.98) & (label[:, None] == label) & ~np.eye(n, dtype=bool)
-    found = {r.vec_id: r for r in vector_dedup.link_vectors(vectors).collect()}
-    assert len(found) == n + len(odd)
-    counts = np.array([found[i].n_links for i in range(n)])
-    assert (counts <= linked.sum(1)).all() and counts.sum() >= 0.95 * linked.sum()
-    component = np.arange(n)
-    for _ in range(n):
-        component = np.minimum(component, np.where(linked, component, n).min(1))
-    assert np.mean([found[i].component_id == component[i] for i in range(n)]) > 0.97
-    assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _, _ in odd)
-    assert vector_dedup.link_vectors(vectors.limit(0)).count() == 0
+    check_links(spark, rows, [
+        (n, None, 1), (n + 1, [0.0] * 32, 1), (n + 2, [float("nan")] * 32, 1), (n + 3, [None] * 32, 1),
+        (n + 4, rows[0][1], None), (n + 5, [1.0, 2.0], 1), (n + 6, [], 1)])
+    assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_links_do_not_depend_on_what_else_the_table_holds(spark):
+    g = np.random.default_rng(9)
+    base = g.normal(size=64)
+    check_links(spark, near(g, base, 200, 0, 0.08))  # one tight group and nothing else
+    check_links(spark, near(g, base, 2, 0))
+    mostly_one = near(g, base, 450, 0, 0.05)
+    check_links(spark, mostly_one + [r for i in range(25) for r in near(g, g.normal(size=64), 2, 450 + 2 * i)])
+
+
+def test_the_share_of_pairs_compared_falls_as_the_table_grows():
+    def share(count):
+        bits, rotations = vector_dedup.plan_tables(count, 64, 0.98)
+        return rotations * (64 // bits) / 2**bits
+
+    assert share(10**3) > 4 * share(10**4) > 16 * share(10**5)
 
 
 def test_vectors_of_any_length_link_and_repeated_ids_stay(spark, monkeypatch):
