@@ -14,21 +14,24 @@ from fulltime.plans import marts, results, staging
 from fulltime.sources.tables import read_landing
 
 
-def _staged(spark: SparkSession, root: str) -> DataFrame:
-    """Staged matches for a report, which reads only the landing columns that it uses."""
-    return staging.stage_matches(read_landing(spark, root), staging.RESULT_COLUMNS)
+CARDS = "away_reds"  # the last of the columns on what happened in a match
+
+
+def _staged(spark: SparkSession, root: str, last: str | None = staging.RESULTS) -> DataFrame:
+    """Staged matches for a report that reads no column after ``last``, so that the scan reads none either."""
+    return staging.stage_matches(read_landing(spark, root), last)
 
 
 def _whole_staged(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_matches(read_landing(spark, root))
 
 
-def _team_rows(spark: SparkSession, root: str) -> DataFrame:
-    return results.team_match_rows(_staged(spark, root))
+def _team_rows(spark: SparkSession, root: str, last: str | None = staging.RESULTS) -> DataFrame:
+    return results.team_match_rows(_staged(spark, root, last))
 
 
-def _team_seasons(spark: SparkSession, root: str) -> DataFrame:
-    return marts.team_seasons(_team_rows(spark, root))
+def _team_seasons(spark: SparkSession, root: str, last: str | None = staging.RESULTS) -> DataFrame:
+    return marts.team_seasons(_team_rows(spark, root, last))
 
 
 def _published(model: DataFrame, name: str, warehouse: str | None) -> DataFrame:
@@ -52,12 +55,12 @@ def team_match_rows(spark: SparkSession, root: str, warehouse: str | None = None
 
 def team_seasons(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Season summary per team, league and season, written as the table ``mart_team_seasons``."""
-    return _published(_team_seasons(spark, root), "mart_team_seasons", warehouse)
+    return _published(_team_seasons(spark, root, None), "mart_team_seasons", warehouse)
 
 
 def league_tables(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Final league table of every league season, written as the table ``mart_league_seasons``."""
-    return _published(_tables(spark, root), "mart_league_seasons", warehouse)
+    return _published(_tables(spark, root, None), "mart_league_seasons", warehouse)
 
 
 def head_to_head(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -67,7 +70,7 @@ def head_to_head(spark: SparkSession, root: str, warehouse: str | None = None) -
 
 def referee_stats(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Career statistics of referees with ten matches or more, written as the table ``mart_referee_stats``."""
-    return _published(marts.referee_stats(_staged(spark, root)), "mart_referee_stats", warehouse)
+    return _published(marts.referee_stats(_staged(spark, root, CARDS)), "mart_referee_stats", warehouse)
 
 
 # --- helpers shared by the reports -------------------------------------------------
@@ -76,8 +79,8 @@ def _kept_rows(spark: SparkSession, root: str) -> DataFrame:
     return staging.kept_landing_rows(read_landing(spark, root))
 
 
-def _tables(spark: SparkSession, root: str) -> DataFrame:
-    return marts.league_tables(_team_seasons(spark, root))
+def _tables(spark: SparkSession, root: str, last: str | None = staging.RESULTS) -> DataFrame:
+    return marts.league_tables(_team_seasons(spark, root, last))
 
 
 def _league_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +130,7 @@ def data_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Coverage of optional data per league season."""
     from fulltime.plans import match_reports
 
-    return match_reports.data_completeness(_staged(spark, root))
+    return match_reports.data_completeness(_whole_staged(spark, root))
 
 
 def league_season_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -141,14 +144,14 @@ def referee_league_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Per referee, league and season: matches, card rates and home-win share."""
     from fulltime.plans import match_reports
 
-    return match_reports.referee_league_breakdown(_staged(spark, root))
+    return match_reports.referee_league_breakdown(_staged(spark, root, CARDS))
 
 
 def referee_home_bias(spark: SparkSession, root: str) -> DataFrame:
     """Career referees' home wins against their league seasons' home-win rates."""
     from fulltime.plans import match_reports
 
-    return match_reports.referee_home_bias(_staged(spark, root))
+    return match_reports.referee_home_bias(_staged(spark, root, CARDS))
 
 
 def team_name_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -178,42 +181,42 @@ def bookmaker_margins(spark: SparkSession, root: str) -> DataFrame:
     """Mean bookmaker overround per league season and price set."""
     from fulltime.plans import market
 
-    return market.bookmaker_margins(_staged(spark, root))
+    return market.bookmaker_margins(_whole_staged(spark, root))
 
 
 def implied_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Margin-free implied probabilities of every match with average odds."""
     from fulltime.plans import market
 
-    return market.implied_probabilities(_staged(spark, root))
+    return market.implied_probabilities(_whole_staged(spark, root))
 
 
 def market_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """How often the market favourite won, per league season."""
     from fulltime.plans import market
 
-    return market.market_accuracy(_staged(spark, root))
+    return market.market_accuracy(_whole_staged(spark, root))
 
 
 def backtest_flat_stakes(spark: SparkSession, root: str) -> DataFrame:
     """Profit of one-unit betting rules at one bookmaker's prices."""
     from fulltime.plans import market
 
-    return market.backtest_flat_stakes(_staged(spark, root))
+    return market.backtest_flat_stakes(_whole_staged(spark, root))
 
 
 def long_shot_results(spark: SparkSession, root: str) -> DataFrame:
     """Matches won by a clear outsider."""
     from fulltime.plans import market
 
-    return market.long_shot_results(_staged(spark, root))
+    return market.long_shot_results(_whole_staged(spark, root))
 
 
 def favourite_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Win rate by band of implied win probability."""
     from fulltime.plans import market
 
-    return market.favourite_calibration(_team_rows(spark, root))
+    return market.favourite_calibration(_team_rows(spark, root, None))
 
 
 def bookmaker_best_price_share(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +290,7 @@ def discipline_table(spark: SparkSession, root: str) -> DataFrame:
     """Cards, fouls and fair-play points per team season."""
     from fulltime.plans import team_reports
 
-    return team_reports.discipline_table(_team_rows(spark, root))
+    return team_reports.discipline_table(_team_rows(spark, root, CARDS))
 
 
 def points_progression(spark: SparkSession, root: str) -> DataFrame:
@@ -535,14 +538,14 @@ def team_style_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Team seasons grouped by playing style."""
     from fulltime.plans import learning
 
-    return learning.team_style_clusters(_team_rows(spark, root))
+    return learning.team_style_clusters(_team_rows(spark, root, CARDS))
 
 
 def outcome_model_from_odds(spark: SparkSession, root: str) -> DataFrame:
     """Outcome probabilities learned from odds on older seasons, for newer matches."""
     from fulltime.plans import learning
 
-    return learning.outcome_model_from_odds(_staged(spark, root))
+    return learning.outcome_model_from_odds(_whole_staged(spark, root))
 
 
 # --- incremental merges ------------------------------------------------------------

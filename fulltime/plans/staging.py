@@ -64,33 +64,47 @@ def played_filter() -> Column:
     )
 
 
-def newest_load_order(tie_on: list[str] | None = None) -> list[Column]:
-    """Winner order among rows of one match: newest load, then later season.
-
-    'all' (no start year) ranks lowest. The remaining keys only make the pick
-    among otherwise tied rows (repeated lines of one load) repeatable from run
-    to run, preferring filled values over NULLs. The sort only looks at them
-    when all earlier keys tie. ``tie_on`` names the landing columns to compare
-    then, by default all of them; a report that reads few columns passes
-    ``RESULT_COLUMNS``, so that the scan reads no others for the sake of ties.
-    """
-    return [
-        F.col("loaded_at").desc_nulls_first(),
-        season_start_year("season_code").desc_nulls_last(),
-        F.col("source_url").desc_nulls_last(),
-    ] + [F.col(c).asc_nulls_last() for c in (tie_on or _tiebreak_columns())]
+# Staged columns in which rows of one match can differ, in staged order; the others follow from the match key.
+TIE_COLUMNS = [c for c in STAGED_COLUMNS
+               if c not in ("match_id", "league_code", "match_date", "home_team", "away_team", "loaded_at")]
+RESULTS = "result_ht"  # the last of the columns that say when a match was played and how it ended
+
 
+def newest_load_order(last: str | None = None) -> list[Column]:
+    """Winner order among rows of one match: newest load, then later season, then the greatest values.
 
-# full-time and half-time results
-RESULT_COLUMNS = ["fthg", "ftag", "ftr", "hthg", "htag", "htr"]
+    'all' (no start year) ranks lowest. The values decide between repeated lines of one load. They are
+    compared column by column in staged order, NULL lowest, so the same row wins in every run. A report
+    that reads no staged column after ``last`` names it: the scan then reads no others for the sake of
+    ties, and the report still sees the values that the full order picks.
+    """
+    landed = dict(RENAMES)
+    staged = TIE_COLUMNS if last is None else TIE_COLUMNS[:TIE_COLUMNS.index(last) + 1]
+    values = [trim_spaces(c) if c == "referee" else F.col(landed.get(c, c)) for c in staged]
+    if last is None:  # a report on whole landing rows sees the others too
+        values += [F.col(c) for c in _unstaged_columns()]
+    return [F.col("loaded_at").desc_nulls_first(), season_start_year("season_code").desc_nulls_last(),
+            *(v.desc_nulls_last() for v in values)]
 
 
-def _tiebreak_columns() -> list[str]:
-    """Every landing column that can differ between rows of one match and load, results first."""
+def _unstaged_columns() -> list[str]:
+    """Landing columns without a staged copy that can differ between rows of one match."""
     from fulltime.sources.schemas import KNOWN_SOURCE_COLUMNS
 
-    first = {"date", "hometeam", "awayteam", *RESULT_COLUMNS}
-    return RESULT_COLUMNS + [c for c in KNOWN_SOURCE_COLUMNS if c not in first] + ["_extra_columns"]
+    copied = {old for _, old in RENAMES} | {"div", "date", "hometeam", "awayteam"}
+    return [c for c in KNOWN_SOURCE_COLUMNS if c not in copied] + ["source_url", "_extra_columns"]
+
+
+def newest_load_sql() -> str:
+    """DuckDB text of ``newest_load_order``."""
+    from fulltime.functions.sqltext import season_start_sql
+
+    landed, text = dict(RENAMES), {"season_code", "div", "time", "ftr", "htr", "referee", "source_url", "_extra_columns"}
+    columns = [landed.get(c, c) for c in TIE_COLUMNS] + _unstaged_columns()
+    named = [("trim(referee, ' ')" if c == "referee" and i < len(TIE_COLUMNS) else c) + (' COLLATE "C"' if c in text else "")
+             for i, c in enumerate(columns)]
+    return ", ".join(["loaded_at DESC", f"{season_start_sql('season_code')} DESC NULLS LAST",
+                      *(f"{c} DESC NULLS LAST" for c in named)])
 
 
 def keyed_played_rows(raw: DataFrame) -> DataFrame:
@@ -98,9 +112,9 @@ def keyed_played_rows(raw: DataFrame) -> DataFrame:
     return raw.where(played_filter()).withColumn("match_id", match_key(raw))
 
 
-def kept_landing_rows(raw: DataFrame, tie_on: list[str] | None = None) -> DataFrame:
+def kept_landing_rows(raw: DataFrame, last: str | None = None) -> DataFrame:
     """For each staged match, the whole landing row it was kept from."""
-    return latest_per_key(keyed_played_rows(raw), ["match_id"], newest_load_order(tie_on))
+    return latest_per_key(keyed_played_rows(raw), ["match_id"], newest_load_order(last))
 
 
 def clean_columns(rows: DataFrame) -> DataFrame:
@@ -121,14 +135,15 @@ def clean_columns(rows: DataFrame) -> DataFrame:
     return rows.select([exprs[c].alias(c) for c in STAGED_COLUMNS])
 
 
-def stage_matches(raw: DataFrame, tie_on: list[str] | None = None) -> DataFrame:
-    """Clean, date and deduplicate landing rows: one row per ``match_id``."""
-    return clean_columns(kept_landing_rows(raw, tie_on))
+def stage_matches(raw: DataFrame, last: str | None = None) -> DataFrame:
+    """Clean, date and deduplicate landing rows: one row per ``match_id``.
 
+    A report that reads no column after ``last`` names it, see ``newest_load_order``.
+    """
+    return clean_columns(kept_landing_rows(raw, last))
 
-def _staged_sql() -> str:
-    from fulltime.functions.sqltext import season_start_sql
 
+def _staged_sql() -> str:
     null = "'_dbt_utils_surrogate_key_null_'"
     key = "md5(concat_ws('-', " + ", ".join(
         f"coalesce(CAST({c} AS VARCHAR), {null})" for c in ["league_code", "date", "hometeam", "awayteam"]
@@ -156,21 +171,12 @@ SELECT match_id, league_code, season_code, div, {date_expr} AS match_date,
        maxh AS odds_home_max, maxd AS odds_draw_max, maxa AS odds_away_max,
        loaded_at
 FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY match_id
-      ORDER BY loaded_at DESC, {season_start_sql('season_code')} DESC NULLS LAST,
-               source_url DESC NULLS LAST, {{tiebreak}}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY {newest_load_sql()}) AS rn
   FROM (SELECT *, {key} AS match_id FROM raw_matches_flat
         WHERE hometeam IS NOT NULL AND awayteam IS NOT NULL AND fthg IS NOT NULL) AS keyed
 ) AS ranked
 WHERE rn = 1
-""".replace(
-        "{tiebreak}", ", ".join(f'{c} COLLATE "C" ASC NULLS LAST' if c in _TEXT else f"{c} ASC NULLS LAST"
-                                for c in _tiebreak_columns())
-    )
-
-
-_TEXT = {"div", "time", "ftr", "htr", "referee", "_extra_columns"}
+"""
 
 
 # DuckDB statement of the staging model over the landing table.
