@@ -629,3 +629,92 @@ def replay_load_runs(spark: SparkSession, root: str, warehouse: str | None = Non
 
     return replay.replay_load_runs(
         spark, read_landing(spark, root), warehouse or f"{work_dir(spark)}/replay_load_runs/{new_run_id()}")
+
+
+# --- lasting models, kept current run by run -----------------------------------------
+
+def match_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each staged match, with the time it was current."""
+    from fulltime.plans import history
+
+    return history.match_history(read_landing(spark, root))
+
+
+def _warehouse(spark: SparkSession, folder: str | None, prefix: str | None):
+    """A lasting warehouse; without a folder, one of its own for this run."""
+    from fulltime.session import work_dir
+    from fulltime.sources.catalogue import Warehouse
+    from fulltime.sources.sinks import new_run_id
+
+    own = new_run_id()
+    return Warehouse(spark, folder or f"{work_dir(spark)}/lasting/{own}",
+                     prefix if prefix is not None else "" if folder else f"run_{own.lower().replace('-', '_')}_")
+
+
+def _last_run(raw: DataFrame):
+    return raw.agg({"loaded_at": "max"}).first()[0].date()
+
+
+def refresh_models(spark: SparkSession, root: str, run_date=None, folder: str | None = None,
+                   prefix: str | None = None) -> DataFrame:
+    """Apply the load run of a date (by default the latest) to the lasting models; the changes of each model.
+
+    A warehouse without models is first given those over the rows of all earlier dates.
+    """
+    from pyspark.sql import functions as F
+
+    from fulltime.plans import lasting
+
+    raw, warehouse = read_landing(spark, root), _warehouse(spark, folder, prefix)
+    run_date = run_date or _last_run(raw)
+    warehouse.open()
+    if not warehouse.has("mart_referee_stats"):
+        lasting.create_models(warehouse, raw.where(F.col("loaded_at") < F.lit(str(run_date)).cast("timestamp_ntz")))
+    return lasting.apply_run(warehouse, raw.where(lasting.loaded_on(run_date)))
+
+
+def withdraw_load(spark: SparkSession, root: str, run_date=None, folder: str | None = None,
+                  prefix: str | None = None) -> DataFrame:
+    """Take the load run of a date (by default the latest) back out of the lasting tables; the matches it held.
+
+    A warehouse without models is first given those over the whole landing table.
+    """
+    from fulltime.plans import lasting
+
+    raw, warehouse = read_landing(spark, root), _warehouse(spark, folder, prefix)
+    warehouse.open()
+    if not warehouse.has("mart_referee_stats"):
+        lasting.create_models(warehouse, raw)
+    return lasting.withdraw_run(warehouse, run_date or _last_run(raw))
+
+
+# --- names, features and bets ----------------------------------------------------------
+
+def repair_team_names(spark: SparkSession, root: str) -> DataFrame:
+    """Intact forms of team names that lost letters to a wrong text encoding."""
+    from fulltime.plans import name_repair
+
+    return name_repair.repair_team_names(read_landing(spark, root), _league_codes(spark, root))
+
+
+def _recovered(spark: SparkSession, root: str) -> DataFrame:
+    """Recovered matches, written once: the jobs on them read them several times."""
+    from fulltime.operators.materialize import materialize
+    from fulltime.plans import recovered
+
+    return materialize(recovered.recovered_matches(read_landing(spark, root)), "recovered")
+
+
+def match_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known about both teams before each match."""
+    from fulltime.plans import features
+
+    return features.match_features(_recovered(spark, root))
+
+
+def value_bets(spark: SparkSession, root: str, edge: float = 0.05) -> DataFrame:
+    """Bets that the forecasts find worth their price, and what they returned."""
+    from fulltime.plans import forecasts
+
+    matches = _recovered(spark, root)
+    return forecasts.value_bets(forecasts.match_forecasts(matches), matches, edge)

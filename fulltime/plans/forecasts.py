@@ -67,6 +67,22 @@ def match_forecasts(matches: DataFrame, first_date: str = "2023-07-01") -> DataF
         *MATCH_KEY, *[p[i].alias(name) for i, name in enumerate(["p_home", "p_draw", "p_away"])])
 
 
+def value_bets(predicted: DataFrame, matches: DataFrame, edge: float = 0.05) -> DataFrame:
+    """Every bet of one unit for which the forecast promises more than ``edge`` of profit, and what it returned.
+
+    ``predicted`` are forecasts of ``matches``. Prices are the market's averages; an outcome without a price
+    above 1 cannot be bet on. A match gives a row for each outcome that is worth its price.
+    """
+    priced = matches.select(*MATCH_KEY, "season", "result", "odds_home_avg", "odds_draw_avg", "odds_away_avg")
+    offers = F.array(*[F.struct(F.lit(outcome).alias("outcome"), F.col(f"p_{side}").alias("probability"),
+                                F.col(f"odds_{side}_avg").alias("odds"))
+                       for outcome, side in zip(OUTCOMES, ["home", "draw", "away"])])
+    bets = predicted.join(priced, MATCH_KEY).select("league_code", "season", *MATCH_KEY[1:], "result", F.inline(offers))
+    return bets.where((F.col("odds") > 1) & (F.col("probability") * F.col("odds") > 1 + edge)).select(
+        "league_code", "season", *MATCH_KEY[1:], "outcome", "probability", "odds",
+        F.when(F.col("result") == F.col("outcome"), F.col("odds") - 1).otherwise(-1.0).alias("profit"))
+
+
 SEASON_RUNS = 20_000
 RUNS_PER_TASK = 2_500
 OUTLOOK_SCHEMA = ("league_code string, team string, played long, points long, remaining long, "

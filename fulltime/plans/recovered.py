@@ -79,8 +79,7 @@ def recovered_matches(raw: DataFrame) -> DataFrame:
     values themselves, so repeated rows are combined before the shuffle and ties fall the same way
     in every run.
     """
-    values = ["source_url", "home_goals", "away_goals", "odds_home_avg", "odds_draw_avg", "odds_away_avg",
-              "season_code", "own_season"]
+    values = ["home_goals", "away_goals", "odds_home_avg", "odds_draw_avg", "odds_away_avg", "season_code", "own_season"]
     newest = F.max(F.struct("loaded_at", season_start_year("season_code").alias("start"), *values))
     best = readable_rows(raw).where(F.col("reason").isNull()).groupBy(*MATCH_KEY).agg(
         newest.alias("kept"), F.count(F.lit(1)).alias("landing_rows"))

@@ -143,7 +143,8 @@ def stage_matches(raw: DataFrame, last: str | None = None) -> DataFrame:
     return clean_columns(kept_landing_rows(raw, last))
 
 
-def _staged_sql() -> str:
+def staged_sql(keys: str = "match_id") -> str:
+    """DuckDB text of the best landing row of each of ``keys``, in the staged layout."""
     null = "'_dbt_utils_surrogate_key_null_'"
     key = "md5(concat_ws('-', " + ", ".join(
         f"coalesce(CAST({c} AS VARCHAR), {null})" for c in ["league_code", "date", "hometeam", "awayteam"]
@@ -171,7 +172,7 @@ SELECT match_id, league_code, season_code, div, {date_expr} AS match_date,
        maxh AS odds_home_max, maxd AS odds_draw_max, maxa AS odds_away_max,
        loaded_at
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY {newest_load_sql()}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {newest_load_sql()}) AS rn
   FROM (SELECT *, {key} AS match_id FROM raw_matches_flat
         WHERE hometeam IS NOT NULL AND awayteam IS NOT NULL AND fthg IS NOT NULL) AS keyed
 ) AS ranked
@@ -180,4 +181,4 @@ WHERE rn = 1
 
 
 # DuckDB statement of the staging model over the landing table.
-STAGED_MATCHES_SQL = _staged_sql()
+STAGED_MATCHES_SQL = staged_sql()

@@ -13,8 +13,9 @@ from fulltime import jobs
 TABLES = ("raw_matches_flat", "match_files", "league_codes", "load_notices")
 
 
-# reports over these marts are compared on the marts that the models build
-MARTS = {"mart_team_seasons": "team_seasons", "mart_league_seasons": "league_tables"}
+# reports over these results are compared on what their jobs give
+MARTS = {"mart_team_seasons": "team_seasons", "mart_league_seasons": "league_tables",
+         "recovered_matches": "recovered_matches"}
 
 
 def duck(root: str, sql: str, spark=None):
