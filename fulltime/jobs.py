@@ -436,14 +436,32 @@ def default_run_at(files: DataFrame):
     return files.agg({"modification_time": "max"}).first()[0]
 
 
-def ingest_match_files(spark: SparkSession, root: str, run_at=None, base_url: str | None = None) -> DataFrame:
-    """Typed landing rows parsed from every downloaded match CSV."""
+def _parsed_files(spark: SparkSession, root: str, run_at=None, base_url: str | None = None) -> DataFrame:
     from fulltime.sources import csv_ingest
 
     files = _files(spark, root)
     return csv_ingest.ingest_match_files(files, run_at or default_run_at(files), base_url)
 
 
+def ingest_match_files(spark: SparkSession, root: str, run_at=None, base_url: str | None = None,
+                       warehouse: str | None = None) -> DataFrame:
+    """Typed landing rows parsed from every downloaded match CSV, added to the landing table of a warehouse.
+
+    Every run adds a folder of its own to ``raw_matches_flat`` and never touches others, so running twice
+    adds the rows twice. Rows per file, league group and run go to ``load_counts``. Returns the rows added.
+    """
+    from fulltime.plans import build, landing_reports
+    from fulltime.session import work_dir
+    from fulltime.sources.schemas import LANDING_SCHEMA
+    from fulltime.sources.sinks import new_run_id, write_table
+
+    warehouse, run_id = warehouse or f"{work_dir(spark)}/ingested", new_run_id()
+    path = write_table(_parsed_files(spark, root, run_at, base_url), warehouse, build.LANDING, run_id)
+    added = spark.read.schema(LANDING_SCHEMA).parquet(path)
+    write_table(landing_reports.load_counts(added), warehouse, "load_counts", run_id)
+    return added
+
+
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Lines and files that ingestion skipped, with the reason."""
     from fulltime.sources import csv_ingest
@@ -603,7 +621,7 @@ def drop_preview(spark: SparkSession, root: str) -> DataFrame:
     from fulltime.plans import recovered
 
     # written once: the parsed values are read by many expressions of the comparison
-    drop = materialize(ingest_match_files(spark, root), "drop")
+    drop = materialize(_parsed_files(spark, root), "drop")
     return recovered.drop_preview(drop, read_landing(spark, root))
 
 

@@ -245,37 +245,54 @@ ALERT_SCHEMA = (
 
 # --- load monitor -------------------------------------------------------------------
 
+CLOSING_DELAY = dt.timedelta(hours=6)  # a load run takes less than this, from its first file to its last
+MONITOR_KEYS = ["window_start", "window_end", "league_code"]
+MONITOR_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, league_code string, rows long, files long"
+SHARES_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, league_code string, source_url string, rows long, "
+                 "newest timestamp_ntz, batch_id long")
+
+
 def stream_load_monitor(spark: SparkSession, source_dir: str, state_dir: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Rows and files landed per league in hourly windows of load time.
 
-    Each batch writes its own counts per (window, league, file) under its
-    batch id; the published counts sum them and count distinct files, so a
-    replayed batch overwrites its share instead of counting twice.
+    Each batch writes its own counts per window, league and file to ``counts``, and then the complete counts
+    over all rows so far to ``published``, which holds one table a batch. A window is added to ``closed``
+    once, by the first batch after which the newest load time seen lies ``CLOSING_DELAY`` past its end; rows that
+    come later still enter the published counts. All three are keyed by batch, so a batch replayed after
+    a stop replaces what it wrote. Returns the newest published table.
     """
-    parts = f"{state_dir}/counts"
+    shares_dir, published_dir, closed_dir = (f"{state_dir}/{d}" for d in ("counts", "published", "closed"))
+
+    def write(df: DataFrame, batch_id: int, path: str) -> None:
+        (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        w = F.window("loaded_at", "1 hour")
-        counts = batch.groupBy(w.alias("w"), "league_code", "source_url").agg(F.count(F.lit(1)).alias("rows"))
-        (counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                       F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                       "league_code", "source_url", "rows")
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(parts))
+        start = F.date_trunc("hour", "loaded_at").cast("timestamp_ntz")
+        write(batch.groupBy(start.alias("window_start"), (start + F.lit(dt.timedelta(hours=1))).alias("window_end"),
+                            "league_code", "source_url").agg(
+            F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("newest")), batch_id, shares_dir)
+        shares = spark.read.schema(SHARES_SCHEMA).parquet(shares_dir).where(F.col("batch_id") <= batch_id)
+        write(shares.groupBy(*MONITOR_KEYS).agg(
+            F.sum("rows").alias("rows"), F.count_distinct("source_url").alias("files")), batch_id, published_dir)
+        counts = spark.read.schema(MONITOR_SCHEMA + ", batch_id long").parquet(published_dir).where(
+            F.col("batch_id") == batch_id).drop("batch_id")
+        horizon = shares.agg(F.max("newest")).first()[0] - CLOSING_DELAY
+        done = counts.where(F.col("window_end") <= F.lit(horizon).cast("timestamp_ntz"))
+        if path_exists(spark, closed_dir):
+            reported = spark.read.schema(MONITOR_SCHEMA + ", batch_id long").parquet(closed_dir).where(
+                F.col("batch_id") < batch_id)
+            done = done.join(reported, MONITOR_KEYS, "left_anti")
+        write(done, batch_id, closed_dir)
 
     _run(landing_stream(spark, source_dir, files_per_batch), apply, state_dir)
-    if not path_exists(spark, parts):
-        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, league_code string, "
-                                         "rows long, files long")
-    counts = spark.read.schema(
-        "window_start timestamp_ntz, window_end timestamp_ntz, league_code string, source_url string, rows long, "
-        "batch_id long").parquet(parts)
-    return counts.groupBy("window_start", "window_end", "league_code").agg(
-        F.sum("rows").cast("long").alias("rows"), F.count_distinct("source_url").alias("files")
-    )
+    if not path_exists(spark, published_dir):
+        return spark.createDataFrame([], MONITOR_SCHEMA)
+    published = spark.read.schema(MONITOR_SCHEMA + ", batch_id long").parquet(published_dir)
+    return published.where(F.col("batch_id") == published.agg(F.max("batch_id")).first()[0]).drop("batch_id")
 
 
 # --- file ingestion -----------------------------------------------------------------

@@ -204,3 +204,27 @@ def test_stray_quotes_repeated_names_and_unreadable_numbers(spark):
     assert json.loads(rows[0]["_extra_columns"]) == {"x.7": "a", "x": "b", "x.15": "c"}
     assert json.loads(rows[1]["_extra_columns"]) == {"fthg": "3d"}
     assert [(r["line_number"], r["reason"]) for r in ci.ingest_rejects(files).collect()] == [(5, "blank")]
+
+
+def test_a_line_of_separators_stops_nothing(spark):
+    content = b"Div,HomeTeam\nE0,A\n" + b"," * 30_000 + b"x\nE0,B\n"
+    files = spark.createDataFrame([("d/mmz4281/1920/E0.csv", None, len(content), bytearray(content))],
+                                  "path string, modification_time timestamp_ntz, length long, content binary")
+    rows = ci.ingest_match_files(files, dt.datetime(2020, 1, 1)).collect()
+    assert [r.hometeam for r in rows] == ["A", "B"]
+    assert [tuple(r)[1:] for r in ci.ingest_rejects(files).collect()] == [(3, "too_many_fields")]
+
+
+def test_ingested_files_are_appended_and_counted(spark, odd, tmp_path):
+    from fulltime import jobs
+    from fulltime.plans.build import read_stored_landing
+
+    warehouse = str(tmp_path / "warehouse")
+    first = jobs.ingest_match_files(spark, odd, warehouse=warehouse)
+    assert sorted(map(str, read_stored_landing(spark, warehouse).collect())) == sorted(map(str, first.collect()))
+    jobs.ingest_match_files(spark, odd, warehouse=warehouse)  # a second run adds its rows, whatever is there
+    assert read_stored_landing(spark, warehouse).count() == 2 * first.count()
+    counts = spark.read.parquet(f"{warehouse}/load_counts").where("source_url is not null")
+    per_file = {r.source_url: r.n for r in first.groupBy("source_url").agg({"*": "count"}).toDF("source_url", "n").collect()}
+    assert counts.count() == 2 * len(per_file)
+    assert {r.source_url: r.rows for r in counts.select("source_url", "rows").collect()} == per_file

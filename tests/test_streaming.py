@@ -133,3 +133,27 @@ def test_scratch_folders_go_when_their_batch_is_committed(spark, tmp_path):
                              loaded_at=T1)], source, f"f{n}", 1_700_000_000 + n)
     assert ls.stream_staged_matches(spark, source, state, 1).count() == 2
     assert os.listdir(os.path.join(state, "scratch")) == []
+
+
+def test_load_monitor_closes_each_window_once(spark, tmp_path):
+    def load(day, hour, url):
+        return {"source_url": url, "loaded_at": dt.datetime(2025, 1, day, hour, 5)}
+
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    arrivals = [
+        ([load(6, 1, "a"), load(6, 1, "b"), load(6, 3, "a")], set()),
+        ([load(6, 9, "a")], {(6, 1, 2)}),  # six hours after two, but not after four
+        ([load(6, 1, "c"), load(7, 9, "a")], {(6, 3, 1), (6, 9, 1)}),  # a late row is counted but reopens nothing
+        ([load(5, 1, "a")], {(5, 1, 1)}),  # a window that was over before its first row came
+    ]
+    published = {}
+    for rows, closes in arrivals:
+        for r in rows:
+            key = r["loaded_at"].day, r["loaded_at"].hour
+            published[key] = published.get(key, 0) + 1
+        landing(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        found = ls.stream_load_monitor(spark, source, state)
+        assert {(r.window_start.day, r.window_start.hour): r.rows for r in found.collect()} == published
+        closed = spark.read.parquet(f"{state}/closed")
+        newest = closed.where(closed.batch_id == spark.read.parquet(f"{state}/published").agg({"batch_id": "max"}).first()[0])
+        assert {(r.window_start.day, r.window_start.hour, r.rows) for r in newest.collect()} == closes
