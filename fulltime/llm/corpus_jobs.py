@@ -134,6 +134,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html_text.extract_text(table(spark, tables_dir, "pages"), html_text.train())
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """The names, with a longer ending where the documents have such a column."""
+    ending = "_" * max(map(len, docs.columns))
+    return [name + ending for name in names]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are likely good; empty ones are not."""
     model = line_quality.train(docs, table(spark, tables_dir, "labels"))
@@ -142,33 +148,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; documents without words all stay."""
+    """One document of each group of near duplicates; documents without words all stay.
+
+    Rows that repeat both id and text are one document. Other columns may have any name.
+    """
+    kept_id, kept_key, repeated_id = free_names(docs, "kept_id", "kept_key", "repeated_id")
     found = shingle_join.near_duplicates(docs)
     first = found.where("group_key is not null").groupBy("group_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.count(F.lit(1)).alias("rows"))
     alone = found.where("group_key is null").select("doc_id", "text_key").distinct()
     kept = materialize(first.select("first.*").unionByName(alone), "kept")
     text_key = F.xxhash64("text")
-    chosen = docs.join(kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")),
-                       F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text_key == F.col("kept_key")), "left_semi")
-    # rows that repeat both id and text are one document; ids are distinct in most corpora
+    chosen = docs.join(kept.select(F.col("doc_id").alias(kept_id), F.col("text_key").alias(kept_key)),
+                       F.col("doc_id").eqNullSafe(F.col(kept_id)) & (text_key == F.col(kept_key)), "left_semi")
+    # ids are distinct in most corpora
     repeated = found.groupBy("doc_id", "text_key").count().where("count > 1").select(
-        F.col("doc_id").alias("repeated_id")).distinct()
+        F.col("doc_id").alias(repeated_id)).distinct()
     repeated = materialize(repeated, "repeated")
     if repeated.isEmpty():
         return chosen
-    same = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
+    same = F.col("doc_id").eqNullSafe(F.col(repeated_id))
     return chosen.join(repeated, same, "left_anti").unionByName(
         chosen.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that share no passage of ten words with a benchmark item."""
+    """Documents that share no passage of ten words with a benchmark item; other columns may have any name."""
+    (hit_key,) = free_names(docs, "hit_key")
     key = F.xxhash64("doc_id", "text")
     found = benchmark_index.find_passages(benchmark_index.index_documents(docs, key),
                                           table(spark, tables_dir, "benchmark"))
-    hit = materialize(found.where(F.size("hits") > 0).select("doc_key").distinct(), "contaminated")
-    return docs.join(hit, key == F.col("doc_key"), "left_anti")
+    hit = materialize(found.where(F.size("hits") > 0).select(F.col("doc_key").alias(hit_key)).distinct(), "contaminated")
+    return docs.join(hit, key == F.col(hit_key), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Texts become token ids, each document closed by an end token, and are cut into sequences of equal
 length. A Feistel network over the next power of four above the number of sequences permutes their
 indexes; a value outside the range is put through again until it falls inside (cycle-walking), so
-slots are exactly 0 to n - 1 and the whole order is fixed by one key, without sorting or a stored
+slots are exactly 0 to n - 1. One key fixes the order of the sequences, without sorting or a stored
 permutation. Sequences go straight to the partition of their slot range, where each shard is a run
 of records of one stride: record k of a shard starts at byte k times the stride.
 """
