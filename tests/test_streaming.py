@@ -154,6 +154,6 @@ def test_load_monitor_closes_each_window_once(spark, tmp_path):
         landing(spark, rows).coalesce(1).write.mode("append").parquet(source)
         found = ls.stream_load_monitor(spark, source, state)
         assert {(r.window_start.day, r.window_start.hour): r.rows for r in found.collect()} == published
-        closed = spark.read.parquet(f"{state}/closed")
+        closed = spark.read.schema(ls.MONITOR_SCHEMA + ", batch_id long").parquet(f"{state}/closed")
         newest = closed.where(closed.batch_id == spark.read.parquet(f"{state}/published").agg({"batch_id": "max"}).first()[0])
         assert {(r.window_start.day, r.window_start.hour, r.rows) for r in newest.collect()} == closes
