@@ -16,6 +16,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import lru_cache
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from fulltime.llm.batches import blocks as ranges
 from fulltime.llm.batches import utf8
 
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PARTS = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -42,16 +43,15 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                            "main nav ol p pre section table ul".split())
 
-PATH_SLOTS, WORD_SLOTS = 1024, 512
+PATH_SLOTS, WORD_SLOTS = 1024, 1024
 PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 20, 8, 16
 PAGES_AT_ONCE = 128
-SHORT_BLOCK = 200
 
 
 @dataclass
 class Block:
     text: str
-    path: tuple[str, ...]
+    path: frozenset[str]  # names of the tags above it, and of their classes, ids and roles
     linked: int  # characters inside links
 
 
@@ -59,6 +59,7 @@ def page_blocks(page: str) -> list[Block]:
     """The leaf blocks of a page in order, with white space collapsed and references decoded."""
     found: list[Block] = []
     open_tags: list[tuple[str, tuple[str, ...]]] = []
+    opened, above = Counter(), Counter()  # tags that are open, and the names that a block sees
     pieces: list[str] = []
     linked = 0
 
@@ -66,23 +67,37 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            found.append(Block(text, tuple(n for tag, names in open_tags if tag not in INLINE for n in names), linked))
+            found.append(Block(text, frozenset(above), linked))
         pieces.clear()
         linked = 0
 
+    def open_tag(tag: str, names: tuple[str, ...]) -> None:
+        open_tags.append((tag, names))
+        opened[tag] += 1
+        if tag not in INLINE:
+            above.update(names)
+
     def pop_to(names: tuple[str, ...], barrier: tuple[str, ...]) -> None:
+        if not any(opened[n] for n in names):
+            return
         for i in range(len(open_tags) - 1, -1, -1):
             if open_tags[i][0] in names:
+                for tag, own in open_tags[i:]:
+                    opened[tag] -= 1
+                    for n in own if tag not in INLINE else ():
+                        above[n] -= 1
+                        if not above[n]:
+                            del above[n]
                 del open_tags[i:]
                 return
             if open_tags[i][0] in barrier:
                 return
 
-    at = 0
-    while match := MARKUP.search(page, at):
+    at, last = 0, page.rfind(">")
+    while at <= last and (match := MARKUP.search(page, at)):
         if match.start() > at:
             pieces.append(page[at:match.start()])
-            if any(tag == "a" for tag, _ in open_tags):
+            if opened["a"]:
                 linked += match.start() - at
         at = match.end()
         if match[2] is None:
@@ -100,7 +115,7 @@ def page_blocks(page: str) -> list[Block]:
             if not match[3].endswith("/"):
                 end = CLOSING[tag].search(page, at)
                 at = end.start() if end else len(page)
-                open_tags.append((tag, ()))
+                open_tag(tag, ())
             continue
         if tag in VOID:
             continue
@@ -112,8 +127,8 @@ def page_blocks(page: str) -> list[Block]:
         if match[3]:
             for groups in NAMES.findall(match[3]):
                 names += ["." + part for part in NAME_PARTS.findall("".join(groups).lower())]
-        open_tags.append((tag, tuple(names)))
-    pieces.append(page[at:])
+        open_tag(tag, tuple(names))
+    pieces.append(page[at:].partition("<!--")[0])  # a comment without an end hides the rest
     close_block()
     return found
 
@@ -133,17 +148,17 @@ class Sequences:
 
 
 def describe(pages: list[list[Block]]) -> Sequences:
-    """Features of blocks; words are looked at in short blocks only, as prose tells by its length."""
+    """Features of blocks: their tags, words, length, links and last character."""
     path, path_sizes, words, word_sizes, shape = [], [], [], [], []
-    paths: dict[tuple[str, ...], list[int]] = {}
+    paths: dict[frozenset[str], list[int]] = {}
     known: dict[str, int] = {}
     for b in (b for page in pages for b in page):
         if (slots := paths.get(b.path)) is None:
-            slots = paths[b.path] = [slot(name, PATH_SLOTS) for name in set(b.path)]
+            slots = paths[b.path] = [slot(name, PATH_SLOTS) for name in b.path]
         path += slots
         path_sizes.append(len(slots))
         size = len(b.text)
-        own = set(b.text.lower().split()) if size < SHORT_BLOCK else ()
+        own = set(b.text.lower().split())
         for word in own:
             if (number := known.get(word)) is None:
                 number = known[word] = slot(word.strip(".,:;!?"), WORD_SLOTS)
@@ -188,7 +203,7 @@ class Network:
     @staticmethod
     def fresh(seed: int) -> Network:
         g, size = np.random.default_rng(seed), PATH_SIZE + WORD_SIZE + 4
-        return Network(g.normal(0, 0.3, (PATH_SLOTS, PATH_SIZE)), g.normal(0, 0.1, (WORD_SLOTS, WORD_SIZE)),
+        return Network(g.normal(0, 0.3, (PATH_SLOTS, PATH_SIZE)), g.normal(0, 0.02, (WORD_SLOTS, WORD_SIZE)),
                        *[g.normal(0, 0.25, (rows, 4 * HIDDEN_SIZE)) for rows in (size, HIDDEN_SIZE) * 2],
                        g.normal(0, 0.3, 2 * HIDDEN_SIZE + size))
 
@@ -267,13 +282,13 @@ OTHERS = {
     "sidebar": (["<aside>", "<div class='sidebar'>", "<div id='right-column'>", "<div class='widget'>", "<div class='related'>"],
                 "related popular recent archive tags categories read also most trending"),
     "notice": (["<div class='cookie'>", "<div class='notice'>", "<div id='consent'>", "<div class='alert popup'>", "<div role='alert'>"],
-               "cookies accept we use privacy consent browser settings agree"),
+               "cookies cookie accept we use privacy policy consent browser settings agree"),
     "advert": (["<div class='ad'>", "<div class='ads'>", "<div class='advert'>", "<div class='sponsored'>", "<div class='promo'>",
-                "<div id='banner-ad'>", "<ins class='adsbygoogle'>"], "advertisement sponsored buy now offer free sale"),
+                "<div id='banner-ad'>", "<ins class='adsbygoogle'>"], "advertisement sponsored buy now offer free sale order shipping save"),
     "form": (["<form>", "<div class='newsletter'><form>", "<form class='search'>", "<form id='login'>"],
              "subscribe email name password submit search send newsletter"),
     "comments": (["<section class='comments'>", "<div id='comments'>", "<ol class='comment-list'>", "<div class='discussion replies'>",
-                  "<div id='disqus-thread' class='comment'>"], "comments reply says posted ago anonymous likes"),
+                  "<div id='disqus-thread' class='comment'>"], "comments comment reply says said posted post ago anonymous likes"),
     "share": (["<div class='share'>", "<div class='social'>", "<ul class='sharing buttons'>"], "share tweet email print facebook"),
 }
 
@@ -294,6 +309,13 @@ def layout(g: random.Random) -> tuple[str, set[str]]:
     def other(kind: str) -> str:
         containers, words = OTHERS[kind]
         opening, parts = g.choice(containers), []
+        if kind in ("notice", "advert", "comments") and g.random() < 0.2:
+            # a container that tells nothing: the words have to
+            for _ in range(g.randint(1, 2)):
+                text = [w for _ in range(g.randint(1, 8)) for w in (*g.sample(words.split(), g.randint(2, 4)),
+                                                                   *filler(g, 2, 6).split())]
+                parts.append(f"<p>{' '.join(text).capitalize()}.</p>")
+            return f"<div>{''.join(parts)}</div>"
         for _ in range(g.randint(1, 7 if kind in ("menu", "comments", "sidebar") else 3)):
             own = " ".join(g.sample(words.split(), g.randint(0, 3)))
             text = f"{own} {filler(g, 1, 40 if kind == 'comments' else 4 if kind == 'menu' else 14)}"
@@ -314,7 +336,7 @@ def layout(g: random.Random) -> tuple[str, set[str]]:
     opening = g.choice(ARTICLE)
     body = [own(g.choice(["h1", "h1", "h2"]), 1, g.choice([1, 6, 14]))] if g.random() < 0.9 else []
     for _ in range(g.choice([0, 1, 2, 4, 8, 12, 20])):
-        body.append(own(g.choice(["p"] * 8 + ["h2", "h3", "li", "blockquote", "pre"]), 1, g.choice([1, 3, 12, 60, 90])))
+        body.append(own(g.choice(["p"] * 8 + ["h2", "h3", "li", "blockquote", "pre"]), 1, g.choice([1, 1, 3, 12, 60, 90])))
         if g.random() < 0.06:
             body.append(other(g.choice(["advert", "share", "sidebar", "form"])))
     if not body:
@@ -326,7 +348,7 @@ def layout(g: random.Random) -> tuple[str, set[str]]:
 
 
 @lru_cache(maxsize=4)
-def train(pages: int = 1500, passes: int = 8, rate: float = 0.01, seed: int = 7) -> Network:
+def train(pages: int = 2500, passes: int = 9, rate: float = 0.01, seed: int = 7) -> Network:
     """Fit the network to ``pages`` generated layouts; the same arguments give the same network."""
     g = random.Random(seed)
     examples = []

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import re
 import zlib
 
@@ -198,3 +199,26 @@ def test_network_slopes_match_differences():
         down = likelihood()
         table[at] += 1e-5
         assert getattr(slopes, name).reshape(-1)[at] == pytest.approx((up - down) / 2e-5, rel=1e-3)
+
+
+def test_words_tell_what_plain_containers_hold():
+    # notices, comments and adverts made up for the test
+    others = [
+        "We use cookies to improve this site. By continuing you accept our privacy policy and consent to the use of cookies. ",
+        "Anonymous said two days ago: I like this post, thanks. Reply Likes 4. Others said the same in the comments some days ago. ",
+        "Advertisement: buy now and save with our free offer. Sponsored by our partners, order now and get free shipping. "]
+    g = random.Random(12)
+    article = "".join(f"<p>{html_text.filler(g, 20, 70)}</p>" for _ in range(6))
+    for text in others:
+        for times in (1, 3):  # their length makes no difference
+            page = f"<div class='content'><h1>A title</h1>{article}</div><div><p>{text * times}</p></div>"
+            (found,) = html_text.main_texts([page], html_text.train())
+            assert found.count("\n") == 6 and text[:20] not in found
+
+
+def test_broken_pages_take_time_in_proportion():
+    for piece in ("<div>x", "<a ", "<a \"' ", "<li>x", "<b>x</i>", "<p x='>"):
+        start = time.perf_counter()
+        html_text.page_blocks(piece * (1_000_000 // len(piece)))
+        assert time.perf_counter() - start < 20
+    assert [b.text for b in html_text.page_blocks("<p>a > b</p>c<!-- d")] == ["a > b", "c"]
