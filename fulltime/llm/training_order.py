@@ -1,7 +1,8 @@
 """Token sequences in training order: a keyed permutation gives every sequence a global slot.
 
-Texts become token ids, each document closed by an end token, and are cut into sequences of equal
-length. A Feistel network over the next power of four above the number of sequences permutes their
+Documents are dealt to reading groups by a hash of id and text, and read in the order of that hash, so
+the same documents give the same sequences however their table is partitioned. Texts become token
+ids, each document closed by an end token, and are cut into sequences of equal length. A Feistel network over the next power of four above the number of sequences permutes their
 indexes; a value outside the range is put through again until it falls inside (cycle-walking), so
 slots are exactly 0 to n - 1. One key fixes the order of the sequences, without sorting or a stored
 permutation. Sequences go straight to the partition of their slot range, where each shard is a run
@@ -11,12 +12,15 @@ of records of one stride: record k of a shard starts at byte k times the stride.
 from __future__ import annotations
 
 import base64
+import math
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -28,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ROUNDS = 6
 RECORD_END = b"\n"
 PASSES = 4
+GROUP_ROOT = 500  # 45 reading groups for half a gigabyte, 20,000 for a hundred terabytes
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,11 +53,35 @@ def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession):
+    """Have Spark remove the shuffled records of each query after it, so that disks hold one query's at a time."""
+    before = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+
+
+def reading_order(docs: DataFrame) -> DataFrame:
+    """The texts in an order that ids and texts alone decide, with a partition for each reading group.
+
+    The number of groups grows with the square root of all bytes, and so does the size of a group. Rows
+    that repeat both id and text are read by one task.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = math.isqrt(size) // GROUP_ROOT + 1
+    keyed = docs.select("text", "doc_id", F.xxhash64("doc_id", "text").alias("place"))
+    return keyed.repartitionById(groups, F.pmod("place", F.lit(groups)).cast("int")).sortWithinPartitions(
+        "place", "doc_id", "text").select("text")
+
+
 def token_sequences(docs: DataFrame, rank_file: str, length: int) -> DataFrame:
     """(part, nth, n_tokens, tokens): sequences of ``length`` 16-bit ids, little-endian, in reading order.
 
-    Documents follow one another in their partition, each closed by the first id after the
-    vocabulary; only a partition's last sequence is filled up, with that id too. A null text is an
+    ``part`` is the reading group. Documents follow one another in it, each closed by the first id after
+    the vocabulary; only a group's last sequence is filled up, with that id too. A null text is an
     empty one. Written once, since the numbering needs all counts before the first slot is known.
     """
     with open(rank_file, "rb") as f:
@@ -86,8 +115,9 @@ def token_sequences(docs: DataFrame, rank_file: str, length: int) -> DataFrame:
         if len(rest):
             yield rows(np.append(rest, np.full(length - len(rest), end, np.uint16)), len(rest))
 
-    return materialize(docs.select("text").mapInArrow(
-        tokenize, "part int, nth long, n_tokens int, tokens binary"), "sequences")
+    with dropping_shuffles(docs.sparkSession):
+        return materialize(reading_order(docs).mapInArrow(
+            tokenize, "part int, nth long, n_tokens int, tokens binary"), "sequences")
 
 
 def assign_slots(sequences: DataFrame, key: int, shard_records: int) -> tuple[DataFrame, int]:
@@ -127,33 +157,43 @@ def training_order(sequences: DataFrame, key: int, shard_records: int) -> DataFr
     return bring_to_shards(*assign_slots(sequences, key, shard_records))
 
 
+def finished_pass(spark: SparkSession, path: str, n: int) -> str | None:
+    """The folder in which an earlier call has completed a pass."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/pass-{n}-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found[0].getPath().getParent().toString() if found else None
+
+
 def write_training_order(sequences: DataFrame, path: str, key: int, shard_records: int) -> DataFrame:
-    """Write all sequences as shards below the new folder ``path``, and return where each one is.
+    """Write all sequences as shards below the folder ``path``, and return where each one is.
 
     Returns the columns of ``assign_slots`` and ``folder``, which holds the shard's file. The shards
-    are written in a few passes, and Spark drops the shuffled records of each pass after it, so disks
-    hold a part of them at a time. The shards are complete when this function returns.
+    are written in a few passes, each to a folder of its own, and Spark drops the shuffled records of a
+    pass after it, so disks hold a part of them at a time. The shards are complete when this function
+    returns. If it was stopped, call it again with the same documents, key and sizes: completed passes
+    are kept, and what the stopped pass left behind is not read.
     """
     placed, shards = assign_slots(sequences, key, shard_records)
-    conf, passes = sequences.sparkSession.conf, min(PASSES, shards)
-    before = conf.get(CLEAN_SHUFFLES)
-    conf.set(CLEAN_SHUFFLES, "true")
-    try:
-        for n in range(passes):
-            low, high = shards * n // passes, shards * (n + 1) // passes
-            own = placed.where(F.col("shard").between(low, high - 1))
-            write_shards(bring_to_shards(own, high - low), path, "append" if n else "errorifexists")
-    finally:
-        conf.set(CLEAN_SHUFFLES, before)
-    return placed.withColumn("folder", F.concat(F.lit(f"{path}/shard="), F.col("shard").cast("string")))
-
-
-def write_shards(ordered: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    spark, passes = sequences.sparkSession, min(PASSES, shards)
+    starts = [shards * n // passes for n in range(passes + 1)]
+    folder = F.lit(None)
+    with dropping_shuffles(spark):
+        for n, (low, high) in enumerate(zip(starts, starts[1:])):
+            written = finished_pass(spark, path, n)
+            if written is None:
+                written = f"{path}/pass-{n}-{uuid.uuid4().hex}"
+                own = placed.where(F.col("shard").between(low, high - 1))
+                write_shards(bring_to_shards(own, high - low), written)
+            folder = F.when(F.col("shard") >= low, F.lit(written)).otherwise(folder)
+    return placed.withColumn("folder", F.concat(folder, F.lit("/shard="), F.col("shard").cast("string")))
+
+
+def write_shards(ordered: DataFrame, path: str) -> None:
     """Write ``path``/shard=N/, one file per shard: records of equal length, each closed by one byte.
 
     Spark's text writer puts the bytes out as they are and commits whole files, so a lost executor
     leaves no partial shard. A reader resumes at any slot by seeking to its ``byte_offset``.
     """
     # rows are sorted by shard and slot already, so the writer does not sort them again
-    ordered.select("shard", F.col("tokens").cast("string").alias("record")).write.mode(mode).partitionBy(
+    ordered.select("shard", F.col("tokens").cast("string").alias("record")).write.partitionBy(
         "shard").option("lineSep", RECORD_END.decode()).text(path)

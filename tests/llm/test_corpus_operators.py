@@ -154,6 +154,41 @@ def test_training_shards_are_written(spark, tmp_path, monkeypatch):
         assert [r.byte_offset for r in sorted(own, key=lambda r: r.slot)] == [2049 * k for k in range(len(own))]
 
 
+def shard_files(rows):
+    """The bytes of each shard."""
+    found = {}
+    for shard, folder in {(r.shard, r.folder.removeprefix("file:")) for r in rows}:
+        (name,) = [f for f in os.listdir(folder) if f.startswith("part-")]
+        with open(f"{folder}/{name}", "rb") as f:
+            found[shard] = f.read()
+    return found
+
+
+def test_training_order_depends_on_documents_and_key_alone(spark, tmp_path):
+    g = random.Random(11)
+    texts = [None, "", "", *[prose(g, g.randint(1, 900)) for _ in range(200)]]
+    docs = documents(spark, texts)
+    docs = docs.unionByName(docs.limit(5))  # repeated rows
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+    def written(docs, name):
+        sequences = training_order.token_sequences(docs, ranks, 64)
+        return training_order.write_training_order(sequences, str(tmp_path / name), 3, 50).collect()
+
+    first = written(docs.coalesce(1), "one")
+    files = shard_files(first)
+    assert len(files) > 4 and len({r.part for r in first}) > 1
+    assert shard_files(written(docs.repartition(7), "seven")) == files
+
+    # a stopped write: one pass has no mark of completion
+    stopped = min(r.folder for r in first if r.shard == 0).removeprefix("file:").rsplit("/", 1)[0]
+    os.rename(f"{stopped}/_SUCCESS", f"{stopped}/_stopped")
+    again = written(docs.repartition(3), "one")
+    assert shard_files(again) == files
+    before, after = ({r.folder.removeprefix("file:") for r in rows} for rows in (first, again))
+    assert {f for f in before - after} == {f for f in before if f.startswith(stopped)}
+
+
 def check_links(spark, rows, odd=()):
     """Every link and component that all pairs have, and nothing for the odd rows."""
     n = len(rows)
