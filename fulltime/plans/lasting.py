@@ -1,6 +1,7 @@
 """Lasting models: a landing table and six models under lasting names, kept current run by run.
 
-``raw.raw_matches_flat`` is partitioned by load date and league. ``staging.staged_versions`` holds the
+``raw.raw_matches_flat`` is partitioned by load date and league, and keeps the overflow values parsed beside
+their text. ``staging.staged_versions`` holds the
 best row of every match and load date in the staged layout, in buckets of ``match_id``; the view
 ``staging.stg_matches`` picks each match's newest one, which needs no exchange. The five tables in
 ``analytics`` are partitioned so that a run replaces only the league seasons it changes.
@@ -18,6 +19,7 @@ from fulltime.operators.dedup import latest_per_key
 from fulltime.operators.materialize import materialize
 from fulltime.plans import marts, results
 from fulltime.plans.quality import MODEL_CHECKS
+from fulltime.plans.recovered import with_parsed_overflow
 from fulltime.plans.staging import STAGED_COLUMNS, TIE_COLUMNS, clean_columns, keyed_played_rows, newest_load_order
 from fulltime.sources.catalogue import Warehouse
 
@@ -83,7 +85,7 @@ def add_versions(warehouse: Warehouse, versions: DataFrame) -> None:
 
 def land(warehouse: Warehouse, raw: DataFrame) -> None:
     """Store landing rows by load date and league; a load date that is stored already is replaced."""
-    dated, by = raw.withColumn("run_date", run_date_of()), ["run_date", "league_code"]
+    dated, by = with_parsed_overflow(raw).withColumn("run_date", run_date_of()), ["run_date", "league_code"]
     path = warehouse.write(dated, LANDING, *by)
     if not warehouse.has(LANDING):
         warehouse.publish(dated, LANDING, path, *by)

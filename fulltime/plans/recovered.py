@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from fulltime.functions.columns import season_start_year
 from fulltime.plans.match_reports import fold_name
 from fulltime.sources.csv_ingest import NUMBER
+from fulltime.sources.schemas import PARSED_OVERFLOW
 
 MATCH_KEY = ["league_code", "match_date", "home_team", "away_team"]
 
 # landing column <- overflow key that some files use for it
 STAND_INS = {"hometeam": "home", "awayteam": "away", "fthg": "hg", "ftag": "ag",
              "avgh": "bbavh", "avgd": "bbavd", "avga": "bbava"}
-OVERFLOW_SCHEMA = ", ".join(f"{k} string" for k in [*STAND_INS.values(), "season"])
+OVERFLOW_KEYS = [*STAND_INS.values(), "season"]
 
 
 def read_any_date(text: Column) -> Column:
@@ -34,10 +35,21 @@ def read_any_date(text: Column) -> Column:
     return F.try_to_date(iso, "yyyy-MM-dd")
 
 
+def with_parsed_overflow(raw: DataFrame) -> DataFrame:
+    """Landing rows with ``_extra_columns`` parsed once, as the variant ``overflow`` (NULL if it is no JSON)."""
+    return raw.withColumn(PARSED_OVERFLOW, F.try_parse_json("_extra_columns"))
+
+
+def overflow_values(raw: DataFrame) -> Column:
+    """The overflow values that can stand in for landing columns, as text; read by key where they are parsed."""
+    if PARSED_OVERFLOW in raw.columns:
+        return F.struct(*[F.try_variant_get(PARSED_OVERFLOW, f"$.{k}", "string").alias(k) for k in OVERFLOW_KEYS])
+    return F.from_json("_extra_columns", ", ".join(f"{k} string" for k in OVERFLOW_KEYS))
+
+
 def readable_rows(raw: DataFrame) -> DataFrame:
     """Landing rows in one form, each with the reason why it cannot count as a match (NULL if it can)."""
-    extra = F.from_json("_extra_columns", OVERFLOW_SCHEMA)
-    rows = raw.select("*", extra.alias("_extra"))
+    rows = raw.select("*", overflow_values(raw).alias("_extra"))
 
     def number(column: str) -> Column:
         text = F.trim(F.col(f"_extra.{STAND_INS[column]}"))

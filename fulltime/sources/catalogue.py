@@ -79,6 +79,14 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet{partitioned} LOCATION {literal(path)}")
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
+        self.measure(table)
+
+    def measure(self, table: str) -> None:
+        """Store the table's size, from its file listing, for the planner's choice of joins.
+
+        Without it the planner takes every partitioned table for a huge one and never sends it to the other side.
+        """
+        self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS NOSCAN")
 
     def partitions(self, path: str, *partition_by: str) -> list[tuple[dict, str]]:
         """The partitions written to a folder, with their own folders."""
@@ -101,4 +109,5 @@ class Warehouse:
         if come:
             added = " ".join(f"{spec(values)} LOCATION {literal(folder)}" for values, folder in come)
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {added}")
+        self.measure(table)
         self.spark.catalog.refreshTable(self.name(table))

@@ -61,3 +61,6 @@ MATCH_FILES_SCHEMA = T.StructType(
         T.StructField("content", T.BinaryType()),
     ]
 )
+
+# the landing table's overflow text as a variant, where a table stores it
+PARSED_OVERFLOW = "overflow"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fulltime import jobs
-from fulltime.plans import history, lasting, marts, quality, results, staging
+from fulltime.plans import history, landing_reports, lasting, marts, quality, recovered, results, staging
 from fulltime.sources.catalogue import Warehouse
 from fulltime.sources.tables import read_landing
 from tests.oracle import assert_same
@@ -86,6 +86,24 @@ def test_plans_use_buckets_and_partitions(refreshed):
     assert "PartitionFilters: [isnotnull(league_code" in league
 
 
+def test_overflow_values_are_read_by_key(refreshed):
+    warehouse, raw, *_ = refreshed
+    landed = warehouse.read("raw_matches_flat")
+    for report in (recovered.recovered_matches, landing_reports.overflow_key_inventory):
+        found = report(landed)
+        assert found.count() and bag(found) == bag(report(raw))
+        plan = plan_of(found)
+        assert "_extra_columns" not in plan and "from_json" not in plan
+
+
+def test_planner_picks_the_join_side_by_stored_sizes(refreshed):
+    warehouse, *_ = refreshed
+    landed, pairs = warehouse.read("raw_matches_flat"), warehouse.read("mart_head_to_head")
+    for left, right, side in ((landed, pairs, "BuildRight"), (pairs, landed, "BuildLeft")):
+        plan = left.join(right, "league_code")._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and side in plan
+
+
 def test_checks_counted_during_the_write_equal_the_report(spark, refreshed):
     warehouse, raw, *_ = refreshed
     found = lasting.publish_all(warehouse, warehouse.read("stg_matches"))
