@@ -24,10 +24,11 @@ def side_rows(matches: DataFrame) -> DataFrame:
 
 
 def standings_before(sides: DataFrame) -> DataFrame:
-    """(league_code, season, match_date, team, played, points, position) before every date with matches.
+    """(league_code, season, match_date, team, played, points, position) before each date on which the team plays.
 
     A team's record stands until its next match. It is repeated for the league season's dates in between,
-    so the rows are bounded by the days of a season, and ranks compare the teams of one date only.
+    so the rows are bounded by the days of a season, and ranks compare the teams of one date only. Once
+    ranked, only the teams that play on the date are kept.
     """
     team = [*SEASON, "team"]
     days = sides.groupBy(*team, "match_date").agg(
@@ -39,10 +40,11 @@ def standings_before(sides: DataFrame) -> DataFrame:
     dates = days.groupBy(*SEASON).agg(F.collect_set("match_date").alias("dates"))  # at most the days of a season
     standing = F.filter("dates", lambda d: (d > F.col("match_date")) & (F.col("until").isNull() | (d <= F.col("until"))))
     tables = records.join(dates, SEASON).select(
-        *team, "played", "points", "margin", "scored", F.explode(standing).alias("match_date"))
+        *team, "until", "played", "points", "margin", "scored", F.explode(standing).alias("match_date"))
     order = [F.desc("points"), F.desc("margin"), F.desc("scored"), F.asc("team")]
     position = F.row_number().over(Window.partitionBy(*SEASON, "match_date").orderBy(*order))
-    return tables.select(*team, "match_date", "played", "points", position.cast("long").alias("position"))
+    ranked = tables.select(*team, "match_date", "until", "played", "points", position.cast("long").alias("position"))
+    return ranked.where(F.col("match_date") == F.col("until")).drop("until")
 
 
 def with_meetings(matches: DataFrame) -> DataFrame:
@@ -65,18 +67,21 @@ def match_features(matches: DataFrame) -> DataFrame:
     and the days since its last match in any league; for the pair: earlier meetings in the league. Matches
     of the same day never count, so a forecast made from these columns cannot know its own day's results.
     Teams that meet themselves are left out.
+
+    Both sides of the joins grow with the matches, while their sizes are guessed from the compressed files
+    far below; they are merged, so that neither is ever collected to be sent to all executors.
     """
     matches = matches.where(F.col("home_team") != F.col("away_team"))
     sides = side_rows(matches)
     before = Window.partitionBy("team").orderBy(F.unix_date("match_date")).rangeBetween(Window.unboundedPreceding, -1)
     rested = sides.select(*MATCH_KEY, "season", "venue", "team",
                           F.date_diff("match_date", F.max("match_date").over(before)).alias("rest_days"))
-    known = rested.join(standings_before(sides), [*SEASON, "match_date", "team"], "left").withColumns(
+    known = rested.join(standings_before(sides).hint("merge"), [*SEASON, "match_date", "team"], "left").withColumns(
         {c: F.coalesce(c, F.lit(0)) for c in ("played", "points")})
     facts = F.struct("played", "points", "position", "rest_days")
     both = known.groupBy(*MATCH_KEY).agg(*[
         F.max(F.when(F.col("venue") == v, facts)).alias(v) for v in ("home", "away")])
-    return with_meetings(matches).join(both, MATCH_KEY).select(
+    return with_meetings(matches).join(both.hint("merge"), MATCH_KEY).select(
         "league_code", "season", *MATCH_KEY[1:],
         *[F.col(f"{v}.{c}").alias(f"{v}_{c}") for c in ("played", "points", "position", "rest_days") for v in ("home", "away")],
         "h2h_matches", "h2h_home_wins", "h2h_draws", "result")

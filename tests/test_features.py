@@ -52,3 +52,9 @@ def test_lost_letters_are_found_again(spark):
     found = {r.damaged_name: tuple(r)[2:] for r in name_repair.repair_team_names(raw, leagues).collect()}
     assert found == {"nord\ufffdst": ("nordøst", 1, 1), "s\ufffdd fc": (None, 2, 2), "nord\ufffdx": (None, 0, 1),
                      "\ufffd\U0001F600": ("é\U0001F600", 1, 1), "norde\ufffdt": (None, 0, 1)}
+
+
+def test_no_table_that_grows_with_the_matches_is_broadcast(spark, sf001):
+    plan = features.match_features(jobs._recovered(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin [") == 2
+    assert plan.count("BroadcastHashJoin [") <= 1  # the dates of each league season
