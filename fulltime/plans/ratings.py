@@ -229,41 +229,54 @@ def _poisson_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fit_poisson(pdf: pd.DataFrame, ridge: float, iterations: int) -> pd.DataFrame:
-    """Fit log mu = c + home + att_scorer - def_conceder by Newton steps on pair totals."""
-    teams = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
-    idx = {t: i for i, t in enumerate(teams)}
-    k = len(teams)
-    # observations: (scorer, conceder, is_home, matches, goals)
-    rows = []
-    for home, away, n, hg, ag in zip(pdf["home_team"], pdf["away_team"], pdf["n"], pdf["hg"], pdf["ag"]):
-        rows.append((idx[home], idx[away], 1.0, n, hg))
-        rows.append((idx[away], idx[home], 0.0, n, ag))
-    p = 2 + 2 * k  # c, home, att[k], def[k]
-    x = np.zeros((len(rows), p))
-    w = np.zeros(len(rows))
-    y = np.zeros(len(rows))
-    for r, (s, c, is_home, n, goals) in enumerate(rows):
-        x[r, 0] = 1.0
-        x[r, 1] = is_home
-        x[r, 2 + s] = 1.0
-        x[r, 2 + k + c] = -1.0
-        w[r], y[r] = n, goals
-    beta = np.zeros(p)
+    """Fit log mu = c + home + att_scorer - def_conceder by Newton steps on pair totals.
+
+    An observation touches four of the parameters only, so gradient and curvature are summed by team and
+    by pair of teams: the work grows with the pairs, not with pairs times teams.
+    """
+    n_pairs = len(pdf)
+    names, codes = np.unique(np.concatenate([pdf["home_team"], pdf["away_team"]]).astype(object), return_inverse=True)
+    teams, k = list(names), len(names)
+    home, away = codes[:n_pairs], codes[n_pairs:]
+    # observations: (scorer, conceder, is_home, matches, goals), first of the home sides, then of the away sides
+    scorer, conceder = np.concatenate([home, away]), np.concatenate([away, home])
+    is_home = np.repeat([1.0, 0.0], n_pairs)
+    w = np.concatenate([pdf["n"], pdf["n"]]).astype(float)
+    y = np.concatenate([pdf["hg"], pdf["ag"]]).astype(float)
+    attack, defence = slice(2, 2 + k), slice(2 + k, 2 + 2 * k)
+
+    def by_parameter(v: np.ndarray) -> np.ndarray:
+        """Sums of the observations' values over c, home, att[k] and def[k]."""
+        return np.concatenate([[v.sum(), v @ is_home], np.bincount(scorer, v, k), -np.bincount(conceder, v, k)])
+
+    def log_rate(b: np.ndarray) -> np.ndarray:
+        return np.clip(b[0] + b[1] * is_home + b[attack][scorer] - b[defence][conceder], -30, 30)
+
+    def curvature(mu: np.ndarray) -> np.ndarray:
+        h = np.zeros((2 + 2 * k, 2 + 2 * k))
+        h[0] = h[:, 0] = by_parameter(mu)
+        h[1] = h[:, 1] = by_parameter(mu * is_home)
+        h[attack, attack] = np.diag(np.bincount(scorer, mu, k))
+        h[defence, defence] = np.diag(np.bincount(conceder, mu, k))
+        h[attack, defence] = -np.bincount(scorer * k + conceder, mu, k * k).reshape(k, k)
+        h[defence, attack] = h[attack, defence].T
+        return h
+
+    beta = np.zeros(2 + 2 * k)
     total = max(y.sum(), 1e-9)
     beta[0] = np.log(total / max(w.sum(), 1e-9))
-    penalty = ridge * np.eye(p)
+    penalty = np.full(len(beta), ridge)
     # the base rate is all but free; a little weight keeps it finite where nobody scored
-    penalty[0, 0] = 1e-6 * ridge
+    penalty[0] = 1e-6 * ridge
 
     def fit_of(b: np.ndarray) -> float:
-        eta = np.clip(x @ b, -30, 30)
-        return float(y @ eta - (w * np.exp(eta)).sum() - b @ penalty @ b / 2)
+        eta = log_rate(b)
+        return float(y @ eta - (w * np.exp(eta)).sum() - b @ (penalty * b) / 2)
 
     for _ in range(iterations):
-        mu = w * np.exp(np.clip(x @ beta, -30, 30))
-        grad = x.T @ (y - mu) - penalty @ beta
-        hess = (x * mu[:, None]).T @ x + penalty
-        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+        mu = w * np.exp(log_rate(beta))
+        grad = by_parameter(y - mu) - penalty * beta
+        step = np.linalg.solve(curvature(mu) + np.diag(penalty), grad)
         while fit_of(beta + step) < fit_of(beta) - 1e-9 and np.max(np.abs(step)) > 1e-8:
             step = step / 2  # a full step can overshoot
         beta += step
@@ -272,18 +285,14 @@ def _fit_poisson(pdf: pd.DataFrame, ridge: float, iterations: int) -> pd.DataFra
     else:
         raise RuntimeError(f"no stable strengths for {pdf['league_code'].iloc[0]} {pdf['season_code'].iloc[0]} "
                            f"after {iterations} steps")
-    att, dfn = beta[2: 2 + k], beta[2 + k:]
+    att, dfn = beta[attack], beta[defence]
     # identify the levels: attack and defence each sum to zero, absorbed by the base rate
     base = beta[0] + att.mean() - dfn.mean()
     att, dfn = att - att.mean(), dfn - dfn.mean()
-    played = {t: 0 for t in teams}
-    for home, away, n in zip(pdf["home_team"], pdf["away_team"], pdf["n"]):
-        played[home] += int(n)
-        played[away] += int(n)
     return pd.DataFrame({
         "league_code": pdf["league_code"].iloc[0], "season_code": pdf["season_code"].iloc[0],
         "team": teams, "attack": att, "defence": dfn, "home_advantage": beta[1],
-        "base_rate": np.exp(base), "matches": [played[t] for t in teams],
+        "base_rate": np.exp(base), "matches": np.bincount(codes, w, k).astype("int64"),
     })
 
 

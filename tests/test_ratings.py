@@ -4,9 +4,11 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fulltime import jobs
+from fulltime.plans import ratings
 
 
 def _staged_rows(spark, root):
@@ -164,3 +166,20 @@ def test_style_clusters_cover_complete_team_seasons(spark, sf01):
     keys = [(r["team"], r["league_code"], r["season_code"]) for r in out]
     assert len(keys) == len(set(keys)) > 0
     assert {r["cluster"] for r in out} <= set(range(4))
+
+
+def test_poisson_fit_takes_memory_by_pairs_of_teams():
+    import tracemalloc
+
+    teams = [f"t{i:03}" for i in range(120)]
+    pairs = pd.DataFrame([(a, b, 1, (i + j) % 4, i * j % 3) for i, a in enumerate(teams) for j, b in enumerate(teams) if a != b],
+                         columns=["home_team", "away_team", "n", "hg", "ag"]).assign(league_code="E0", season_code="2425")
+    tracemalloc.start()
+    fit = ratings._poisson_group(pairs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1000 * len(pairs)
+    # with the strengths found, expected goals add up to the goals scored
+    attack, defence = (dict(zip(fit["team"], fit[c])) for c in ("attack", "defence"))
+    home = fit["base_rate"][0] * np.exp(fit["home_advantage"][0] + pairs["home_team"].map(attack) - pairs["away_team"].map(defence))
+    assert abs(home.sum() / pairs["hg"].sum() - 1) < 1e-3
