@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fulltime import jobs
 from fulltime.plans import ratings
@@ -183,3 +184,20 @@ def test_poisson_fit_takes_memory_by_pairs_of_teams():
     attack, defence = (dict(zip(fit["team"], fit[c])) for c in ("attack", "defence"))
     home = fit["base_rate"][0] * np.exp(fit["home_advantage"][0] + pairs["home_team"].map(attack) - pairs["away_team"].map(defence))
     assert abs(home.sum() / pairs["hg"].sum() - 1) < 1e-3
+
+
+def test_style_clusters_read_the_matches_once(spark):
+    from fulltime.plans import learning
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(n):
+        read.add(1)
+        return n
+
+    rows = spark.range(60).select(
+        F.concat(F.lit("t"), F.col("id") % 12).alias("team"), F.lit("E0").alias("league_code"), F.lit("2425").alias("season_code"),
+        counted(F.col("id").cast("int")).alias("shots"), *[(F.col("id") % n).alias(c) for n, c in enumerate(learning.STYLE_FEATURES[1:], 2)])
+    assert learning.team_style_clusters(rows).count() == 12
+    assert read.value == 60
