@@ -20,7 +20,7 @@ from fulltime.operators.materialize import materialize
 from fulltime.plans import marts, results
 from fulltime.plans.quality import MODEL_CHECKS
 from fulltime.plans.recovered import with_parsed_overflow
-from fulltime.plans.staging import STAGED_COLUMNS, TIE_COLUMNS, clean_columns, keyed_played_rows, newest_load_order
+from fulltime.plans.staging import STAGED, STAGED_COLUMNS, TIE_COLUMNS, clean_columns, keyed_played_rows, newest_load_order
 from fulltime.sources.catalogue import Warehouse
 
 SEASON = ["league_code", "season_code"]
@@ -54,7 +54,7 @@ def loaded_on(date: dt.date | str) -> Column:
 def versions_of(raw: DataFrame) -> DataFrame:
     """The best row of each match and load date, with the season start that decides between ties."""
     rows = keyed_played_rows(raw).withColumn("run_date", run_date_of())
-    best = latest_per_key(rows, ["match_id", "run_date"], newest_load_order())
+    best = latest_per_key(rows, ["match_id", "run_date"], newest_load_order(STAGED))
     return clean_columns(best).withColumns({"season_start": season_start_year("season_code"), "run_date": run_date_of()})
 
 

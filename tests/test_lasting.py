@@ -139,3 +139,10 @@ def test_history(spark, request, root):
     for day in ("2025-03-01", "2025-09-15", "2026-02-01"):
         seen = raw.where(F.col("loaded_at") <= F.lit(day).cast("timestamp_ntz"))
         assert bag(history.matches_at(found, day)) == bag(staging.stage_matches(seen).drop("loaded_at"))
+
+
+def test_staged_models_read_no_landing_column_without_a_staged_copy(spark, sf001):
+    for model in (staging.stage_matches, lasting.versions_of):
+        scan = model(read_landing(spark, sf001))._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        columns = {c.split("#")[0] for c in scan.output().mkString(" ").split()}
+        assert "avgh" in columns and not columns & {"_extra_columns", "source_url", "bwh"}
