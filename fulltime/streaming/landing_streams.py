@@ -7,7 +7,7 @@ state tables kept under a state folder:
 * the match store (``fulltime.sources.match_store``): best row per match load,
   bucketed by match_id and merged idempotently;
 * per-job tables written with dynamic partition overwrite, keyed by the
-  batch id or by league season, so a batch replayed after a restart
+  batch id or by league, so a batch replayed after a restart
   replaces its own output instead of adding to it.
 
 The stream's checkpoint records which input files each batch holds; together
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from fulltime.operators.dedup import latest_per_key
 from fulltime.plans import marts, results
-from fulltime.plans.staging import clean_columns, keyed_played_rows, newest_load_order
+from fulltime.plans.staging import RESULTS, STAGED, clean_columns, keyed_played_rows, newest_load_order
 from fulltime.sources import csv_ingest, match_store
 from fulltime.sources.schemas import LANDING_SCHEMA
 from fulltime.sources.sinks import by_size, path_exists, remove_path, write_once
@@ -93,71 +93,47 @@ def stream_staged_matches(spark: SparkSession, source_dir: str, state_dir: str,
 
 # --- league tables ------------------------------------------------------------------
 
-LS = ["league_code", "season_code"]
-KEPT_SCHEMA = T.StructType(LANDING_SCHEMA.fields + [T.StructField("match_id", T.StringType())])
-
-
 def _tables_for(kept: DataFrame) -> DataFrame:
     return marts.league_tables(marts.team_seasons(results.team_match_rows(clean_columns(kept))))
 
 
 def stream_league_table(spark: SparkSession, source_dir: str, state_dir: str,
                         files_per_batch: int | None = None, buckets: int = match_store.DEFAULT_BUCKETS) -> DataFrame:
-    """Keep every league table current as landing rows arrive.
+    """Keep every league table current while landing rows arrive.
 
-    ``kept`` holds the kept row of every match, partitioned by league season.
-    A batch touches the league seasons its matches were in and are in now; only
-    those partitions of ``kept`` and of the published tables are recomputed,
-    so a newer load's effect replaces the older one's, including a move to
-    another season.
+    ``kept`` holds the kept row of every match, partitioned by league. The league is part of a match's key,
+    so a batch can change the matches of its own leagues only: their rows are compared with the new ones,
+    and their partitions of ``kept`` and of the published tables are replaced. A newer load's effect thus
+    replaces the older one's, including a move to another season. A league's matches are dealt over
+    ``buckets`` tasks.
     """
-    store, kept_dir, tables_dir = f"{state_dir}/store", f"{state_dir}/kept", f"{state_dir}/tables"
-    _ensure_store(spark, store)
+    kept_dir, tables_dir = f"{state_dir}/kept", f"{state_dir}/tables"
+    row, columns = match_store.MATCH_ROW, match_store.MATCH_ROW.names
+
+    def swap(scratch: str, schema: T.StructType, table_dir: str) -> DataFrame:
+        """Replace the partitions of a table that a step has written to its scratch folder."""
+        new = spark.read.schema(schema).parquet(scratch).select(schema.names)
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("league_code")
+         .parquet(table_dir))
+        return new
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         scratch = scratch_dir(state_dir, batch_id)
-        touched_ids = match_store.merge_rows(spark, batch, store, f"{scratch}/store", buckets)
-        ids = touched_ids.select("match_id")
-        buckets_hit = touched_ids.select("key_bucket").distinct()
-        now = match_store.kept_rows(
-            match_store.read_store(spark, store).join(buckets_hit, "key_bucket", "left_semi").join(ids, "match_id", "left_semi")
-        ).drop("key_bucket")
-        cols = [f.name for f in KEPT_SCHEMA.fields]
-        kept = (spark.read.schema(KEPT_SCHEMA).parquet(kept_dir).where(F.col("match_id").isNotNull())
-                if path_exists(spark, kept_dir) else None)
-        before = kept.join(ids, "match_id", "left_semi") if kept is not None else now.limit(0)
-        # pinned: kept is overwritten below, and touched must still name the old seasons
-        write_once(before.select(*LS).unionByName(now.select(*LS)).distinct(), f"{scratch}/touched")
-        touched = spark.read.schema("league_code string, season_code string").parquet(f"{scratch}/touched")
-        if kept is not None:
-            others = kept.join(touched, LS, "left_semi").join(ids, "match_id", "left_anti").select(cols)
-            new_kept = others.unionByName(now.select(cols))
-        else:
-            new_kept = now.select(cols)
-        # a league season left without matches gets one marker row (NULL match_id),
-        # so the partition overwrite empties it instead of leaving stale rows
-        emptied = touched.join(new_kept.select(*LS).distinct(), LS, "left_anti")
-        markers = emptied.select([F.col(c) if c in LS else F.lit(None).cast(KEPT_SCHEMA[c].dataType).alias(c)
-                                  for c in cols])
-        write_once(by_size(new_kept.unionByName(markers), *LS), f"{scratch}/kept", *LS)
-        staged_kept = spark.read.schema(KEPT_SCHEMA).parquet(f"{scratch}/kept")
-        (staged_kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LS)
-         .parquet(kept_dir))
-        fresh = staged_kept.where(F.col("match_id").isNotNull())
-        # the published tables are small (a row per team season), so they are
-        # partitioned by league only: a batch rewrites its leagues' tables,
-        # recomputing only the touched seasons
-        tables = _tables_for(fresh)
-        leagues = touched.select("league_code").distinct()
-        if path_exists(spark, tables_dir):
-            kept_tables = (spark.read.schema(tables.schema).parquet(tables_dir)
-                           .join(leagues, "league_code", "left_semi").join(touched, LS, "left_anti"))
-            tables = kept_tables.select(tables.columns).unionByName(tables)
+        write_once(keyed_played_rows(batch).select(columns), f"{scratch}/new")
+        rows = spark.read.schema(row).parquet(f"{scratch}/new")
+        write_once(rows.select("league_code").distinct(), f"{scratch}/leagues")
+        if path_exists(spark, kept_dir):
+            leagues = spark.read.schema("league_code string").parquet(f"{scratch}/leagues")
+            rows = rows.unionByName(spark.read.schema(row).parquet(kept_dir).join(leagues, "league_code", "left_semi"))
+        # one exchange serves both the choice and the partitioned write
+        dealt = rows.withColumn("piece", match_store.bucket_of(F.col("match_id"), buckets)).repartition("league_code", "piece")
+        newest = latest_per_key(dealt, ["league_code", "piece", "match_id"], newest_load_order(STAGED))
+        write_once(newest.select(columns), f"{scratch}/kept", "league_code")
+        tables = _tables_for(swap(f"{scratch}/kept", row, kept_dir))
         write_once(by_size(tables, "league_code"), f"{scratch}/tables", "league_code")
-        (spark.read.schema(tables.schema).parquet(f"{scratch}/tables").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("league_code").parquet(tables_dir))
+        swap(f"{scratch}/tables", tables.schema, tables_dir)
 
     _run(landing_stream(spark, source_dir, files_per_batch), apply, state_dir)
     cols = marts_columns()
@@ -218,18 +194,13 @@ def stream_score_alerts(spark: SparkSession, source_dir: str, state_dir: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        scratch = scratch_dir(state_dir, batch_id)
-        rows = keyed_played_rows(batch)
-        winners = match_store.load_winners(batch, buckets).select(match_store.store_columns())
-        ids = winners.select("match_id", "key_bucket").distinct()
-        earlier = match_store.read_store(spark, store).join(ids.select("key_bucket").distinct(), "key_bucket",
-                                                             "left_semi").join(ids.select("match_id"), "match_id",
-                                                                               "left_semi")
-        loads = latest_per_key(earlier.select(match_store.store_columns()).unionByName(winners),
-                               ["match_id", "loaded_at"], newest_load_order())
-        (score_alerts(rows, loads).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        new = match_store.merge_rows(spark, batch, store, scratch_dir(state_dir, batch_id), buckets)
+        stored = match_store.read_store(spark, store).join(
+            new.select("key_bucket").distinct(), "key_bucket", "left_semi").join(new, "match_id", "left_semi")
+        # alerts read no column after the results, so no other is compared or moved
+        loads = latest_per_key(stored, ["match_id", "loaded_at"], newest_load_order(RESULTS))
+        (score_alerts(keyed_played_rows(batch), loads).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_dir))
-        match_store.merge_rows(spark, batch, store, f"{scratch}/store", buckets)
 
     _run(landing_stream(spark, source_dir, files_per_batch), apply, state_dir)
     if not path_exists(spark, alerts_dir):

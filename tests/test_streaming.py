@@ -157,3 +157,20 @@ def test_load_monitor_closes_each_window_once(spark, tmp_path):
         closed = spark.read.schema(ls.MONITOR_SCHEMA + ", batch_id long").parquet(f"{state}/closed")
         newest = closed.where(closed.batch_id == spark.read.parquet(f"{state}/published").agg({"batch_id": "max"}).first()[0])
         assert {(r.window_start.day, r.window_start.hour, r.rows) for r in newest.collect()} == closes
+
+
+def _batches(spark, job, tmp_path):
+    """The state's files after a batch of one league, and after another batch of another league."""
+    source, state, found = tmp_path / "source", tmp_path / "state", []
+    os.makedirs(source)
+    for n, league in enumerate(("E0", "E1")):
+        _arrive(spark, [dict(league_code=league, date="14/08/1993", hometeam="A", awayteam="B", fthg=1, ftag=0, ftr="H",
+                             season_code="9394", loaded_at=T1)], str(source), f"f{n}", 1_700_000_000 + n)
+        job(spark, str(source), str(state), 1, 1)
+        found.append({p for p in state.rglob("*.parquet") if p.is_file()})
+    return found
+
+
+def test_league_tables_rewrite_nothing_of_other_leagues(spark, tmp_path):
+    before, after = _batches(spark, ls.stream_league_table, tmp_path)
+    assert before and before < after
