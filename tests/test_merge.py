@@ -45,3 +45,20 @@ def test_upsert_job_matches_staging_sql(spark, sf01):
     from tests.oracle import assert_same
 
     assert_same(jobs.upsert_staged_matches(spark, sf01), sf01, staging.STAGED_MATCHES_SQL)
+
+
+def _files(folder):
+    return {p for p in folder.rglob("*.parquet") if p.is_file()}
+
+
+def test_a_merge_leaves_stored_rows_where_they_are(spark, odd, tmp_path):
+    raw, store = read_landing(spark, odd), tmp_path / "store"
+    t = F.lit("2025-06-01 00:00:00").cast("timestamp_ntz")
+    match_store.create_store(raw.where(F.col("loaded_at") < t), str(store), 1)
+    before = _files(store)
+    match_store.merge_rows(spark, raw.where(F.col("loaded_at") >= t), str(store), str(tmp_path / "m"), 1)
+    merged = _files(store)
+    assert before < merged
+    # repeated with the same scratch folder, a merge replaces its own rows only
+    match_store.merge_rows(spark, raw.where(F.col("loaded_at") >= t), str(store), str(tmp_path / "m"), 1)
+    assert before < _files(store) and len(_files(store)) == len(merged)
