@@ -179,3 +179,8 @@ def test_league_tables_rewrite_nothing_of_other_leagues(spark, tmp_path):
 def test_score_alerts_rewrite_no_earlier_load(spark, tmp_path):
     before, after = _batches(spark, ls.stream_score_alerts, tmp_path)
     assert before and before < after
+
+
+def test_staged_matches_rewrite_no_earlier_batch(spark, tmp_path):
+    before, after = _batches(spark, ls.stream_staged_matches, tmp_path)
+    assert before and before < after
