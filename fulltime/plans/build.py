@@ -8,6 +8,8 @@ five tables are published together once the last one is written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,24 +30,37 @@ MODEL_ORDER = [
 ]
 
 
-def build_models(spark: SparkSession, raw: DataFrame, warehouse: str, run_id: str | None = None):
-    """Build all models from landing rows; returns (per-model rows, published frames)."""
-    run_id = run_id or sinks.new_run_id()
-    view = staging.stage_matches(raw)
-    # three models and the checks read the staged matches: stage once, on shared storage
-    staged = materialize(view, "stg_matches")
-    frames = {"stg_matches": staged}
+def write_models(staged: Callable[[str], DataFrame], warehouse: str, run_id: str,
+                 watch: Callable[[DataFrame, str], DataFrame] = lambda df, model: df):
+    """Write the five models that are tables; returns their paths and their rows as written.
+
+    ``staged`` gives the staged matches for a model that reads no column after the one named, see
+    ``staging.newest_load_order``. ``watch`` sees every model's rows on their way.
+    """
     written: dict[str, str] = {}
+    frames: dict[str, DataFrame] = {}
 
     def write(name: str, model: DataFrame) -> None:
+        model = watch(model, name)
         written[name] = sinks.write_table(model, warehouse, name, run_id)
-        frames[name] = spark.read.parquet(written[name])
+        frames[name] = model.sparkSession.read.schema(model.schema).parquet(written[name])
 
-    write("int_match_results", results.team_match_rows(staged))
+    write("int_match_results", results.team_match_rows(watch(staged(staging.STAGED), "stg_matches")))
     write("mart_team_seasons", marts.team_seasons(frames["int_match_results"]))
     write("mart_league_seasons", marts.league_tables(frames["mart_team_seasons"]))
-    write("mart_head_to_head", marts.head_to_head(staged))
-    write("mart_referee_stats", marts.referee_stats(staged))
+    write("mart_head_to_head", marts.head_to_head(staged(staging.RESULTS)))
+    write("mart_referee_stats", marts.referee_stats(staged("away_reds")))
+    return written, frames
+
+
+def build_models(spark: SparkSession, raw: DataFrame, warehouse: str, run_id: str | None = None):
+    """Build all models from landing rows; returns (per-model rows, published frames)."""
+    run_id = run_id or sinks.new_run_id()
+    view = staging.stage_matches(raw)
+    # three models and the checks read the staged matches: stage once, on shared storage
+    staged = materialize(view, "stg_matches")
+    written, frames = write_models(lambda last: staged, warehouse, run_id)
+    frames = {"stg_matches": staged, **frames}
     entries = [(name, kind, written.get(name, "view"), frames[name].count()) for name, kind in MODEL_ORDER]
     view.createOrReplaceTempView("stg_matches")
     sinks.publish(spark, warehouse, entries, run_id)

@@ -10,8 +10,9 @@ best row of every match and load date in the staged layout, in buckets of ``matc
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fulltime.functions.columns import season_start_year
@@ -126,6 +127,14 @@ def observed(df: DataFrame, model: str) -> tuple[DataFrame, Observation]:
     return df.observe(observation, *counts), observation
 
 
+def counted_checks(spark: SparkSession, seen: Iterable[Observation], repeated: int) -> DataFrame:
+    """The report of all declared checks, from those counted during the writes and the number of repeated match keys."""
+    found = {name: value for o in seen for name, value in o.get.items()}
+    report = [(c.model, c.check_name, c.column_name, found.get(f"check_{i}", repeated)) for i, c in enumerate(MODEL_CHECKS)]
+    checks = spark.createDataFrame(report, "model string, check_name string, column_name string, failures long")
+    return checks.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
 # --- publishing ---------------------------------------------------------------------
 
 def publish_all(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -150,11 +159,8 @@ def publish_all(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     write("mart_referee_stats", marts.referee_stats(staged))
     for model, (df, path) in watched.items():
         warehouse.publish(df, model, path, *MODELS[model][1])
-    found = {name: value for o in seen.values() for name, value in o.get.items()}
     repeated = staged.groupBy("match_id").count().where("count > 1").count()
-    report = [(c.model, c.check_name, c.column_name, found.get(f"check_{i}", repeated)) for i, c in enumerate(MODEL_CHECKS)]
-    checks = warehouse.spark.createDataFrame(report, "model string, check_name string, column_name string, failures long")
-    checks = checks.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    checks = counted_checks(warehouse.spark, seen.values(), repeated)
     warehouse.publish(checks, "quality_report", warehouse.write(checks, "quality_report"))
     return checks
 

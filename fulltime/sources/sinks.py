@@ -26,7 +26,7 @@ def new_run_id() -> str:
 
 def write_table(df: DataFrame, warehouse: str, name: str, run_id: str) -> str:
     path = f"{warehouse}/{name}/run={run_id}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return path
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from fulltime import jobs
 from fulltime.plans import build
+from fulltime.plans.replay import RunVersions
+from fulltime.sources.schemas import LANDING_SCHEMA
 from fulltime.streaming.notice_monitor import NOTICE_COUNTS_SQL, NOTICE_SCHEMA, monitor_load_notices
 from tests.oracle import assert_same
 
@@ -22,6 +24,29 @@ def test_replay_ends_with_the_whole_landing_table(spark, sf001, tmp_path):
     assert spark.table("mart_league_seasons").count() == jobs.league_tables(spark, sf001).count()
 
 
+# made-up runs: (league, date, home team, away team, home goals, away goals) by load date
+RUNS = {
+    dt.date(2025, 1, 6): [("E0", "04/01/2025", "A", "B", 1, 0), ("E0", "05/01/2025", "C", "D", 2, 2)],
+    dt.date(2025, 3, 3): [("E0", "04/01/2025", "A", "B", 1, 1), ("E0", "05/01/2025", "C", "D", 2, 2), ("D1", None, "E", "F", 0, 3)],
+}
+
+
+def test_a_run_moves_no_rows_of_earlier_runs(spark, tmp_path):
+    versions = RunVersions(spark, str(tmp_path), 5)
+    found = []
+    for day, matches in RUNS.items():
+        rows = [{"league_code": lg, "season_code": "2425", "source_url": "made-up", "date": date, "hometeam": home, "awayteam": away,
+                 "fthg": scored, "ftag": conceded, "loaded_at": dt.datetime.combine(day, dt.time(1))}
+                for lg, date, home, away, scored, conceded in matches]
+        versions.add(spark.createDataFrame(rows, LANDING_SCHEMA))
+        found.append(versions.changes(day))
+    assert found == [(2, 2, 0, 0), (3, 1, 1, 0)]
+    kept = versions.kept()
+    assert {(r.hometeam, r.fthg, r.ftag) for r in kept.collect()} == {("A", 1, 1), ("C", 2, 2), ("E", 0, 3)}
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    versions.close()
+
+
 # invented notices: (minute of arrival, load time as hour and minute, file, rows)
 NOTICES = [
     (0, (1, 0), "a", 5), (1, (1, 10), "a", None), (2, (3, 0), "b", 7),
