@@ -23,6 +23,8 @@ from fulltime.plans.quality import MODEL_CHECKS
 from fulltime.plans.recovered import with_parsed_overflow
 from fulltime.plans.staging import STAGED, STAGED_COLUMNS, TIE_COLUMNS, clean_columns, keyed_played_rows, newest_load_order
 from fulltime.sources.catalogue import Warehouse
+from fulltime.sources.match_store import MATCH_ROW
+from fulltime.sources.sinks import by_size
 
 SEASON = ["league_code", "season_code"]
 LANDING, VERSIONS = "raw_matches_flat", "staged_versions"
@@ -52,9 +54,14 @@ def loaded_on(date: dt.date | str) -> Column:
 
 # --- staged matches -----------------------------------------------------------------
 
-def versions_of(raw: DataFrame) -> DataFrame:
-    """The best row of each match and load date, with the season start that decides between ties."""
+def versions_of(raw: DataFrame, buckets: int | None = None) -> DataFrame:
+    """The best row of each match and load date, with the season start that decides between ties.
+
+    With ``buckets``, one exchange serves both the choice and the buckets they are stored in.
+    """
     rows = keyed_played_rows(raw).withColumn("run_date", run_date_of())
+    if buckets:
+        rows = rows.select(*MATCH_ROW.names, "run_date").repartition(buckets, "match_id")
     best = latest_per_key(rows, ["match_id", "run_date"], newest_load_order(STAGED))
     return clean_columns(best).withColumns({"season_start": season_start_year("season_code"), "run_date": run_date_of()})
 
@@ -66,15 +73,14 @@ def newest(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["match_id"], order).select(STAGED_COLUMNS)
 
 
-def add_versions(warehouse: Warehouse, versions: DataFrame) -> None:
-    """Store versions by load date and match; those of the same load dates are replaced."""
-    dated = versions.repartition(warehouse.buckets, "match_id")
+def add_versions(warehouse: Warehouse, dated: DataFrame) -> None:
+    """Store versions, dealt by bucket, by load date and match; those of the same load dates are replaced."""
     if warehouse.has(VERSIONS):
         dated.select(warehouse.read(VERSIONS).columns).write.option("partitionOverwriteMode", "dynamic").insertInto(
             warehouse.name(VERSIONS), overwrite=True)
         return
     (dated.write.format("parquet").partitionBy("run_date").bucketBy(warehouse.buckets, "match_id").sortBy("match_id")
-     .option("path", f"{warehouse.folder}/{VERSIONS}").saveAsTable(warehouse.name(VERSIONS)))
+     .option("compression", "zstd").option("path", f"{warehouse.folder}/{VERSIONS}").saveAsTable(warehouse.name(VERSIONS)))
     order = ", ".join(f"{c} DESC NULLS LAST" for c in ["season_start", *TIE_COLUMNS])
     warehouse.spark.sql(f"""
         CREATE VIEW {warehouse.name("stg_matches")} AS SELECT {", ".join(STAGED_COLUMNS)} FROM (
@@ -86,8 +92,11 @@ def add_versions(warehouse: Warehouse, versions: DataFrame) -> None:
 
 def land(warehouse: Warehouse, raw: DataFrame) -> None:
     """Store landing rows by load date and league; a load date that is stored already is replaced."""
-    dated, by = with_parsed_overflow(raw).withColumn("run_date", run_date_of()), ["run_date", "league_code"]
-    path = warehouse.write(dated, LANDING, *by)
+    by = ["run_date", "league_code"]
+    # the parsed values are wide, so the rows move before they are parsed
+    dated = with_parsed_overflow(by_size(raw.withColumn("run_date", run_date_of()), *by))
+    dated = dated.select(*[c for c in dated.columns if c != "run_date"], "run_date")
+    path = warehouse.write(dated, LANDING, *by, dealt=True)
     if not warehouse.has(LANDING):
         warehouse.publish(dated, LANDING, path, *by)
         return
@@ -146,13 +155,14 @@ def publish_all(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     watched, seen = {}, {}
     checked, seen["stg_matches"] = observed(staged, "stg_matches")
 
-    def write(model: str, df: DataFrame) -> DataFrame:
+    def write(model: str, df: DataFrame, dealt: bool = False) -> DataFrame:
         if any(c.model == model for c in MODEL_CHECKS):
             df, seen[model] = observed(df, model)
-        watched[model] = df, warehouse.write(df, model, *MODELS[model][1], summary=model in SUMMARIES)
+        watched[model] = df, warehouse.write(df, model, *MODELS[model][1], summary=model in SUMMARIES, dealt=dealt)
         return warehouse.written(*watched[model])
 
-    rows = write("int_match_results", results.team_match_rows(checked))
+    # a match moves to its season once, before it becomes two rows
+    rows = write("int_match_results", results.team_match_rows(by_size(checked, *SEASON)), dealt=True)
     seasons = write("mart_team_seasons", marts.team_seasons(rows))
     write("mart_league_seasons", marts.league_tables(seasons))
     write("mart_head_to_head", marts.head_to_head(staged))
@@ -169,7 +179,7 @@ def create_models(warehouse: Warehouse, raw: DataFrame) -> None:
     """Land rows in a new warehouse and publish all models over them."""
     warehouse.open()
     land(warehouse, raw)
-    add_versions(warehouse, versions_of(raw))
+    add_versions(warehouse, versions_of(raw, warehouse.buckets))
     publish_all(warehouse, warehouse.read("stg_matches"))
 
 
@@ -259,7 +269,7 @@ def apply_run(warehouse: Warehouse, run: DataFrame) -> DataFrame:
             warehouse.switch(model, groups, warehouse.partitions(path, *by))
         else:
             warehouse.publish(df, model, path)
-    add_versions(warehouse, versions)
+    add_versions(warehouse, versions.repartition(warehouse.buckets, "match_id"))
     return spark.createDataFrame([(m, a, r, c, n - r - c) for m, a, r, c, n in report], CHANGES)
 
 

@@ -53,18 +53,18 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def write(self, df: DataFrame, table: str, *partition_by: str, summary: bool = False) -> str:
+    def write(self, df: DataFrame, table: str, *partition_by: str, summary: bool = False, dealt: bool = False) -> str:
         """Write rows to a new folder of the table, which no reader sees yet.
 
         Large partitions are split over tasks. In a ``summary`` no partition is large, but there are many of
-        them, so the partitions are dealt over tasks instead.
+        them, so the partitions are dealt over tasks instead. Rows that are ``dealt`` come by partition already.
         """
         path = f"{self.folder}/{table}/{new_run_id()}"
         if summary and partition_by:
             df = df.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *partition_by)
-        elif partition_by:
+        elif partition_by and not dealt:
             df = by_size(df, *partition_by)
-        df.write.partitionBy(*partition_by).parquet(path)
+        df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(path)
         return path
 
     def written(self, df: DataFrame, path: str) -> DataFrame:

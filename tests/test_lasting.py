@@ -146,3 +146,8 @@ def test_staged_models_read_no_landing_column_without_a_staged_copy(spark, sf001
         scan = model(read_landing(spark, sf001))._jdf.queryExecution().sparkPlan().collectLeaves().head()
         columns = {c.split("#")[0] for c in scan.output().mkString(" ").split()}
         assert "avgh" in columns and not columns & {"_extra_columns", "source_url", "bwh"}
+
+
+def test_versions_move_once_on_the_way_to_their_buckets(spark, sf001):
+    plan = lasting.versions_of(read_landing(spark, sf001), 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
