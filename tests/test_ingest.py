@@ -228,3 +228,8 @@ def test_ingested_files_are_appended_and_counted(spark, odd, tmp_path):
     per_file = {r.source_url: r.n for r in first.groupBy("source_url").agg({"*": "count"}).toDF("source_url", "n").collect()}
     assert counts.count() == 2 * len(per_file)
     assert {r.source_url: r.rows for r in counts.select("source_url", "rows").collect()} == per_file
+
+
+def test_a_file_is_cut_into_records_once(spark, odd_files):
+    plan = ci.file_records(odd_files, width=10).select("_records")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
